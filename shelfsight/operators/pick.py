@@ -17,11 +17,12 @@ def pick_one(df: DataFrame, keys: list[str], order: list[Column], counts: dict[s
     ``order`` must end in a tie-break that makes the choice unique (or only
     tie exact copies). ``counts`` adds aggregate columns over the whole group.
     """
-    others = [c for c in df.columns if c not in keys]
+    counts = counts or {}
+    others = [c for c in df.columns if c not in keys and c not in counts]
     aggs = [F.min_by(F.struct(*others), F.struct(*order)).alias("_row")]
-    aggs += [expr.alias(name) for name, expr in (counts or {}).items()]
+    aggs += [expr.alias(name) for name, expr in counts.items()]
     picked = df.groupBy(*keys).agg(*aggs)
-    return picked.select(*keys, "_row.*", *(counts or {}).keys())
+    return picked.select(*keys, "_row.*", *counts.keys())
 
 
 def desc_nulls_last(c: Column) -> list[Column]:

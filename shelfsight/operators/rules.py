@@ -18,12 +18,17 @@ from shelfsight.operators.pick import pick_one
 
 def most_specific_rule(facts: DataFrame, rules: DataFrame, fact_key: list[str], fields: list[tuple[str, str]],
                        rule_id: str, equi: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Per fact key, the matching rule with most non-null fields, then smallest id.
+    """Attach to each fact the matching rule with most non-null fields, then smallest id.
 
-    ``fields`` pairs (fact column, rule column); a rule field matches when it is
-    null or equal ignoring case and surrounding spaces. ``equi`` pairs must be
-    equal (normalised). Facts with no match get null rule columns. Rule columns
-    are returned with an ``r_`` prefix.
+    ``facts`` must hold one row per ``fact_key``. ``fields`` pairs (fact column,
+    rule column); a rule field matches when it is null or equal ignoring case
+    and surrounding spaces. ``equi`` pairs must be equal (normalised). Facts
+    without a match keep null rule columns. Rule columns come back with an
+    ``r_`` prefix.
+
+    Rules are a configuration table (bounded by clients x answers), hence
+    broadcast; the pick per fact key is an aggregate on the fact key, which
+    reuses the facts' partitioning when they were just de-duplicated on it.
     """
     r = rules.select(*[F.col(c).alias(f"r_{c}") for c in rules.columns])
     conds = [(F.col(f"r_{rc}").isNull()) | (norm_text(F.col(f"r_{rc}")) == norm_text(F.col(fc)))
@@ -31,11 +36,7 @@ def most_specific_rule(facts: DataFrame, rules: DataFrame, fact_key: list[str],
     conds += [norm_text(F.col(f"r_{rc}")) == norm_text(F.col(fc)) for fc, rc in (equi or [])]
     cond = reduce(lambda a, b: a & b, conds)
     specificity = reduce(lambda a, b: a + b, [F.col(f"r_{rc}").isNotNull().cast("int") for _, rc in fields])
-    keyed = facts.select(*fact_key, *{fc for fc, _ in fields + (equi or [])} - set(fact_key)).dropDuplicates(fact_key)
-    # Rules are a configuration table (bounded by the number of clients and
-    # answers), hence broadcast; the residual wildcard condition is applied to
-    # each fact key against those few rows.
-    matched = keyed.join(F.broadcast(r), cond, "inner").withColumn("_spec", specificity)
-    rcols = [f"r_{c}" for c in rules.columns]
-    best = pick_one(matched.select(*fact_key, "_spec", *rcols), fact_key, [-F.col("_spec"), F.col(f"r_{rule_id}")])
+    matched = facts.join(F.broadcast(r), cond, "left").withColumn("_spec", specificity)
+    rid = F.col(f"r_{rule_id}")
+    best = pick_one(matched, fact_key, [rid.isNull(), -F.col("_spec"), rid])
     return best.drop("_spec")

@@ -13,6 +13,7 @@ in the same run.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite", dynamic: bool = True) -> None:
+def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite", dynamic: bool = True,
+                      cluster_by: list[str] | None = None) -> None:
     """Write parquet partitioned by ``by``; with ``dynamic`` an overwrite replaces
-    only the partitions present in ``df`` (reruns for one date replace that date)."""
+    only the partitions present in ``df`` (reruns for one date replace that date).
+
+    Rows are range-partitioned on (``by``, ``cluster_by``) first, so each task
+    writes a contiguous slice of partitions (few, large files) while a large
+    partition value can still be split across tasks on the cluster columns.
+    """
+    df = df.repartitionByRange(*by, *(cluster_by or []))
     writer = df.write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -61,7 +69,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 _MANIFEST = T.StructType([
     T.StructField("version", T.LongType()), T.StructField("op", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()), T.StructField("row_count", T.LongType()),
-    T.StructField("expired", T.BooleanType()),
+    T.StructField("expired", T.BooleanType()), T.StructField("path", T.StringType()),
+    T.StructField("high_water_mark", T.TimestampNTZType()),
 ])
 
 
@@ -90,40 +99,56 @@ class VersionedTable:
         return live[-1] if live else None
 
     def version_path(self, v: int) -> str:
-        return f"{self.root}/v={v:06d}"
+        """Folder of committed version ``v`` (each write attempt has its own folder,
+        so a retried commit never collides with files of a failed attempt)."""
+        row = self.manifest().where((F.col("version") == v) & (F.col("op") != "expire")).select("path").first()
+        if row is None:
+            raise ValueError(f"version {v} is not committed")
+        return row.path
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
         return None if v is None else self.spark.read.parquet(self.version_path(v))
 
+    def high_water_mark(self):
+        """Mark stored with the latest committed version (None before the first)."""
+        v = self.latest_version()
+        if v is None:
+            return None
+        row = self.manifest().where((F.col("version") == v) & (F.col("op") != "expire")).first()
+        return row.high_water_mark
+
     def _next_version(self) -> int:
         m = self.manifest().agg(F.max("version")).first()[0]
         return 1 if m is None else int(m) + 1
 
-    def _commit(self, v: int, op: str, rows: int) -> None:
+    def _commit(self, v: int, op: str, rows: int, path: str | None, mark=None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(v, op, now, rows, op == "expire")], _MANIFEST)
+        row = self.spark.createDataFrame([(v, op, now, rows, op == "expire", path, mark)], _MANIFEST)
         row.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def commit(self, df: DataFrame, op: str = "write", partition_by: list[str] | None = None,
-               sort_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and publish it."""
+               sort_by: list[str] | None = None, high_water_mark=None) -> int:
+        """Write ``df`` as the next version, then publish it with one manifest row
+        (which also stores the optional high-water mark, atomically with the data)."""
         v = self._next_version()
+        path = f"{self.root}/v={v:06d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(v))
-        rows = self.spark.read.parquet(self.version_path(v)).count()
-        self._commit(v, op, rows)
+        writer.parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        self._commit(v, op, rows, path, high_water_mark)
         return v
 
-    def upsert(self, updates: DataFrame, keys: list[str], partition_by: list[str] | None = None) -> int:
+    def upsert(self, updates: DataFrame, keys: list[str], partition_by: list[str] | None = None,
+               high_water_mark=None) -> int:
         """MERGE: rows of ``updates`` replace rows with equal ``keys``; others are kept."""
         current = self.read()
         merged = updates if current is None else (
             current.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates))
-        return self.commit(merged, "merge", partition_by)
+        return self.commit(merged, "merge", partition_by, high_water_mark=high_water_mark)
 
     def compact(self, rows_per_file: int, cluster_by: list[str]) -> int:
         """Rewrite the latest version into fewer, larger files clustered by ``cluster_by``.
@@ -144,29 +169,28 @@ class VersionedTable:
         live = self._live_versions()
         gone = live[:-keep] if keep > 0 else live
         for v in gone:
-            self._commit(v, "expire", 0)
+            self._commit(v, "expire", 0, None)
         return gone
 
     def column_stats(self) -> DataFrame:
-        """Per-column row, null and approximate distinct counts plus min and max of the latest version."""
+        """Per-column row, null and approximate distinct counts plus min and max of
+        the latest version, computed in one pass and unpivoted."""
         df = self.read()
-        rows = []
-        for f in df.schema.fields:
+        aggs, names = [F.count(F.lit(1)).alias("n_rows")], []
+        for i, f in enumerate(df.schema.fields):
             c = F.col(f.name)
             orderable = not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
-            rows.append(df.agg(
-                F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("n_rows"),
-                F.sum(c.isNull().cast("long")).alias("n_null"),
-                F.approx_count_distinct(c).alias("approx_distinct"),
-                (F.min(c).cast("string") if orderable else F.lit(None).cast("string")).alias("min_value"),
-                (F.max(c).cast("string") if orderable else F.lit(None).cast("string")).alias("max_value"),
-            ))
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        return out
+            names.append(f.name)
+            aggs += [F.sum(c.isNull().cast("long")).alias(f"n{i}"), F.approx_count_distinct(c).alias(f"d{i}"),
+                     (F.min(c).cast("string") if orderable else F.lit(None).cast("string")).alias(f"lo{i}"),
+                     (F.max(c).cast("string") if orderable else F.lit(None).cast("string")).alias(f"hi{i}")]
+        wide = df.agg(*aggs)
+        per_col = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"n{i}").alias("n_null"),
+                                     F.col(f"d{i}").alias("approx_distinct"), F.col(f"lo{i}").alias("min_value"),
+                                     F.col(f"hi{i}").alias("max_value")) for i, n in enumerate(names)])
+        return wide.select("n_rows", F.inline(per_col))
 
     def refresh_stats(self) -> str:
-        path = f"{self.root}/_stats/v={self.latest_version():06d}"
+        path = f"{self.root}/_stats/v={self.latest_version():06d}-{uuid.uuid4().hex[:8]}"
         self.column_stats().coalesce(1).write.mode("overwrite").parquet(path)
         return path

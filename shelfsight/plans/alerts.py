@@ -112,7 +112,7 @@ def inventory_cleanup_frame(current: DataFrame, day=None, min_cover: float = 8,
 
 def item_caps(items: DataFrame, caps: DataFrame) -> DataFrame:
     """Catalog item (canonical id) -> most specific cap rule."""
-    it = items.withColumn("retailer_item_id", canonical_item_id("retailer_item_id"))
+    it = items.withColumn("retailer_item_id", canonical_item_id("retailer_item_id")).dropDuplicates(["retailer_item_id"])
     fields = [("client", "client"), ("manufacturer", "manufacturer"), ("category", "category"), ("brand", "brand")]
     best = most_specific_rule(it, caps, ["retailer_item_id"], fields, "cap_id")
     return best.select("retailer_item_id", F.col("r_cap_id").alias("cap_id"),
@@ -201,7 +201,7 @@ def daily_alert_publish(spark: SparkSession, data_dir: str, day=None, version: s
     day = day or max_sales_date(current)
     alerts = publish_frame(current, t.item_master, t.alert_caps, t.store_master, day, version)
     table = table_path(spark, "alerts", out_dir)
-    write_partitioned(alerts, table, ["sales_dt", "alert_type"])
+    write_partitioned(alerts, table, ["sales_dt", "alert_type"], cluster_by=SERIES)
     published = spark.read.schema(alerts.schema).parquet(table).where(F.col("sales_dt") == F.lit(day))
     published = published.select("alert_id", "alert_type", "organization_unit_num", "store_name",
                                   "retailer_item_id", "sales_dt", "lost_sales_amt", "on_hand_inventory_qty")

@@ -111,7 +111,7 @@ def loess_baseline_load(spark: SparkSession, data_dir: str, out_dir: str | None
         feed = current.where(F.col("sales_dt") >= F.lit(lo - _dt.timedelta(days=7 * WEEKS)))
         # Date set is bounded by the calendar (days in the data), so broadcast is safe.
         out = baseline_frame(feed).join(F.broadcast(dates), "sales_dt", "left_semi")
-        write_partitioned(out, target, ["sales_dt"])
+        write_partitioned(out, target, ["sales_dt"], cluster_by=SERIES)
         written = spark.read.parquet(target).join(F.broadcast(dates), "sales_dt", "left_semi")
         rows = written.count()
         n_dates = dates.count()
@@ -127,7 +127,7 @@ def lost_sales_value(spark: SparkSession, data_dir: str, out_dir: str | None = N
     t = Tables(spark, data_dir)
     out = lost_sales_frame(current_pos(t.pos_daily))
     path = table_path(spark, "lost_sales_value", out_dir)
-    write_partitioned(out, path, ["sales_dt"])
+    write_partitioned(out, path, ["sales_dt"], cluster_by=SERIES)
     return spark.read.parquet(path).select(*SERIES_DAY, "lost_sales_amt")
 
 
