@@ -83,6 +83,8 @@ def _target_dates_to_refresh(current: DataFrame, existing: DataFrame, mark) -> D
     return missing.unionByName(touched).distinct()
 
 
+BASELINE_SCHEMA = ("organization_unit_num bigint, retailer_item_id string, sales_dt date, "
+                   "baseline_qty decimal(15,2), n_points int")
 _AUDIT_SCHEMA = "run_ts timestamp_ntz, rows_written long, dates_written long, high_water_mark timestamp_ntz"
 
 
@@ -100,7 +102,7 @@ def loess_baseline_load(spark: SparkSession, data_dir: str, out_dir: str | None
     audit_path = table_path(spark, "loess_baseline_audit", out_dir)
     audit = read_or_empty(spark, audit_path, spark.createDataFrame([], _AUDIT_SCHEMA).schema)
     mark = audit.agg(F.max("high_water_mark")).first()[0]
-    existing = read_or_empty(spark, target, spark.createDataFrame([], "sales_dt date").schema)
+    existing = read_or_empty(spark, target, spark.createDataFrame([], BASELINE_SCHEMA).schema)
     existing = existing.select("sales_dt").distinct()
     dates = _target_dates_to_refresh(current, existing, mark)
     lo = dates.agg(F.min("sales_dt")).first()[0]
@@ -112,13 +114,13 @@ def loess_baseline_load(spark: SparkSession, data_dir: str, out_dir: str | None
         # Date set is bounded by the calendar (days in the data), so broadcast is safe.
         out = baseline_frame(feed).join(F.broadcast(dates), "sales_dt", "left_semi")
         write_partitioned(out, target, ["sales_dt"], cluster_by=SERIES)
-        written = spark.read.parquet(target).join(F.broadcast(dates), "sales_dt", "left_semi")
+        written = spark.read.schema(BASELINE_SCHEMA).parquet(target).join(F.broadcast(dates), "sales_dt", "left_semi")
         rows = written.count()
         n_dates = dates.count()
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(now, rows, n_dates, new_mark)], _AUDIT_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(audit_path)
-    result = spark.read.parquet(target)
+    result = spark.read.schema(BASELINE_SCHEMA).parquet(target)
     return result.select(*SERIES, "sales_dt", "baseline_qty", "n_points")
 
 
@@ -128,7 +130,7 @@ def lost_sales_value(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = lost_sales_frame(current_pos(t.pos_daily))
     path = table_path(spark, "lost_sales_value", out_dir)
     write_partitioned(out, path, ["sales_dt"], cluster_by=SERIES)
-    return spark.read.parquet(path).select(*SERIES_DAY, "lost_sales_amt")
+    return spark.read.schema(out.schema).parquet(path).select(*SERIES_DAY, "lost_sales_amt")
 
 
 def baseline_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def pos_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     clean = current_pos(t.pos_daily, t.store_master).select(*CLEAN_COLUMNS)
     path = table_path(spark, "pos_clean", out_dir)
     write_partitioned(clean, path, ["sales_dt"], cluster_by=SERIES)
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def _merge_batch(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
