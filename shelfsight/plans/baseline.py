@@ -136,3 +136,46 @@ def lost_sales_value(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def baseline_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline computed in memory (no table written)."""
     return baseline_frame(current_pos(Tables(spark, data_dir).pos_daily))
+
+
+def accuracy_frame(with_base: DataFrame) -> DataFrame:
+    """Error metrics of the baseline per item and overall ('ALL')."""
+    pairs = with_base.where(F.col("pos_item_qty").isNotNull() & F.col("baseline_qty").isNotNull())
+    a, f = F.col("pos_item_qty"), F.col("baseline_qty").cast("double")
+    e = a - f
+    df = pairs.select("retailer_item_id", a.alias("a"), f.alias("f"), e.alias("e"))
+    A, Fc, E = F.col("a"), F.col("f"), F.col("e")
+    g = df.groupingSets([["retailer_item_id"], []], "retailer_item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(E).alias("me"), F.avg(F.abs(E)).alias("mae"),
+        F.sqrt(F.avg(E * E)).alias("rmse"),
+        F.avg(F.when(A != 0, F.abs(E) / F.abs(A))).alias("mape"),
+        F.avg(F.when(F.abs(A) + F.abs(Fc) > 0, 2 * F.abs(E) / (F.abs(A) + F.abs(Fc)))).alias("smape"),
+        F.sum(Fc).alias("_sf"), F.sum(A).alias("_sa"), F.var_pop(E).alias("_ve"), F.var_pop(A).alias("_va"),
+        F.grouping_id().alias("_g"))
+    item = F.when(F.col("_g") == 1, F.lit("ALL")).otherwise(F.col("retailer_item_id"))
+    return g.select(item.alias("retailer_item_id"), "n", "me", "mae", "rmse", "mape", "smape",
+                    F.when(F.col("_sa") != 0, F.try_divide(F.col("_sf"), F.col("_sa"))).alias("bias"),
+                    F.when(F.col("_va") > 0, 1 - F.try_divide(F.col("_ve"), F.col("_va"))).alias("r2"))
+
+
+def baseline_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accuracy_frame(with_baseline(current_pos(Tables(spark, data_dir).pos_daily)))
+
+
+def monitoring_frame(current: DataFrame) -> DataFrame:
+    """Actuals joined to the LOESS baseline and the same-weekday naive forecast."""
+    df = with_baseline(current)
+    df = df.withColumn("naive", F.first("pos_item_qty").over(days_range(SERIES, -7, -7)))
+    df = df.select(*SERIES_DAY, F.col("pos_item_qty").alias("actual"), F.col("baseline_qty").cast("double").alias("loess"),
+                   "naive")
+    df = df.where(F.col("actual").isNotNull() & (F.col("loess").isNotNull() | F.col("naive").isNotNull()))
+    el, en = F.col("actual") - F.col("loess"), F.col("actual") - F.col("naive")
+    df = df.withColumn("err_loess", el).withColumn("err_naive", en)
+    better = (F.when(F.col("err_naive").isNull(), "loess").when(F.col("err_loess").isNull(), "naive")
+              .when(F.abs("err_loess") < F.abs("err_naive"), "loess")
+              .when(F.abs("err_loess") > F.abs("err_naive"), "naive").otherwise("tie"))
+    return df.withColumn("better_engine", better)
+
+
+def forecast_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring_frame(current_pos(Tables(spark, data_dir).pos_daily))
