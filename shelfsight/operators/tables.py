@@ -143,12 +143,16 @@ class VersionedTable:
         return v
 
     def upsert(self, updates: DataFrame, keys: list[str], partition_by: list[str] | None = None,
-               high_water_mark=None) -> int:
+               high_water_mark=None, op: str = "merge") -> int:
         """MERGE: rows of ``updates`` replace rows with equal ``keys``; others are kept."""
         current = self.read()
         merged = updates if current is None else (
             current.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates))
-        return self.commit(merged, "merge", partition_by, high_water_mark=high_water_mark)
+        return self.commit(merged, op, partition_by, high_water_mark=high_water_mark)
+
+    def has_op(self, op: str) -> bool:
+        """True when a commit named ``op`` (e.g. a stream batch id) is already published."""
+        return self.manifest().where(F.col("op") == op).limit(1).count() > 0
 
     def compact(self, rows_per_file: int, cluster_by: list[str]) -> int:
         """Rewrite the latest version into fewer, larger files clustered by ``cluster_by``.
