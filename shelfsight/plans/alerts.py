@@ -27,8 +27,9 @@ from shelfsight.operators.ordering import global_row_number
 from shelfsight.operators.rules import most_specific_rule
 from shelfsight.operators.series import days_range
 from shelfsight.operators.tables import export_single_csv, write_partitioned
-from shelfsight.plans.baseline import WEEKS, with_baseline, with_lost_sales
-from shelfsight.plans.common import SERIES, SERIES_DAY, Tables, current_pos, max_sales_date
+from shelfsight.plans.baseline import WEEKS, lost_sales_sql, with_baseline, with_lost_sales
+from shelfsight.plans.common import (CURRENT_POS_KNOWN_STORES_SQL, CURRENT_POS_SQL, SERIES, SERIES_DAY, Tables,
+                                     canonical_item_sql, current_pos, max_sales_date)
 from shelfsight.session import table_path
 
 log = logging.getLogger(__name__)
@@ -221,3 +222,128 @@ def trailing_zero_run(spark: SparkSession, data_dir: str) -> DataFrame:
     since = F.datediff("last_dt", "last_sale")
     run = F.when(F.col("last_sale").isNull(), F.datediff("last_dt", "first_dt") + 1).otherwise(since)
     return g.select(*SERIES, "last_dt", run.cast("int").alias("zero_run"), since.cast("int").alias("days_since_sale"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+def _rules_sql(current_sql: str) -> str:
+    return f"""
+  SELECT *,
+    sum(CASE WHEN pos_item_qty = 0 AND baseline_qty >= 1 THEN 1 ELSE 0 END) OVER (PARTITION BY organization_unit_num,
+        retailer_item_id ORDER BY sales_dt RANGE BETWEEN INTERVAL 4 DAY PRECEDING AND CURRENT ROW) = 5
+      AND lost_sales_amt > 0 AS is_phantom,
+    sum(CASE WHEN pos_item_qty = 0 AND baseline_qty >= 2 THEN 1 ELSE 0 END) OVER (PARTITION BY organization_unit_num,
+        retailer_item_id ORDER BY sales_dt RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND CURRENT ROW) = 2
+      AND lost_sales_amt > 0 AS is_void,
+    CAST(sum(lost_sales_amt) OVER (PARTITION BY organization_unit_num, retailer_item_id ORDER BY sales_dt
+        RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND CURRENT ROW) AS DECIMAL(15,2)) AS lost_2d,
+    7 * avg(greatest(CAST(baseline_qty AS DOUBLE), pos_item_qty)) OVER (PARTITION BY organization_unit_num,
+        retailer_item_id ORDER BY sales_dt RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND CURRENT ROW) AS weekly_rate
+  FROM ({lost_sales_sql(current_sql)})"""
+
+
+PHANTOM_INVENTORY_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, sales_dt, 'PHANTOM_INVENTORY' AS alert_type, 1 AS priority,
+       lost_sales_amt, on_hand_inventory_qty
+FROM ({_rules_sql(CURRENT_POS_SQL)}) WHERE is_phantom"""
+
+VOID_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, sales_dt, 'VOID' AS alert_type, 2 AS priority, lost_sales_amt
+FROM ({_rules_sql(CURRENT_POS_SQL)}) WHERE is_void"""
+
+SLOW_SALES_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, sales_dt, 'SLOW_SALES' AS alert_type, 3 AS priority,
+       lost_2d AS lost_sales_amt
+FROM ({_rules_sql(CURRENT_POS_SQL)}) WHERE lost_2d > 0"""
+
+WEEKS_OF_COVER_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, sales_dt, weekly_rate,
+       CAST(CASE WHEN on_hand_inventory_qty IS NOT NULL AND weekly_rate > 0
+                 THEN round(on_hand_inventory_qty / weekly_rate, 2) END AS DECIMAL(15,2)) AS weeks_cover
+FROM ({_rules_sql(CURRENT_POS_SQL)})"""
+
+
+def cleanup_sql(current_sql: str, day_sql: str = "(SELECT max(sales_dt) FROM cur)", all_days: bool = False) -> str:
+    day_filter = "" if all_days else f"AND sales_dt = {day_sql}"
+    return f"""
+WITH cur AS ({current_sql}),
+c AS (
+  SELECT organization_unit_num, retailer_item_id, sales_dt, on_hand_inventory_qty, weeks_cover
+  FROM (SELECT *, CAST(CASE WHEN on_hand_inventory_qty IS NOT NULL AND weekly_rate > 0
+                           THEN round(on_hand_inventory_qty / weekly_rate, 2) END AS DECIMAL(15,2)) AS weeks_cover
+        FROM ({_rules_sql(current_sql)}))
+  WHERE on_hand_inventory_qty > 0 AND weeks_cover > 8 AND on_hand_inventory_qty > 10 {day_filter})
+SELECT * FROM (
+  SELECT *, 'INVENTORY_CLEANUP' AS alert_type,
+         CAST(row_number() OVER (PARTITION BY organization_unit_num, sales_dt ORDER BY weeks_cover DESC,
+              on_hand_inventory_qty DESC, retailer_item_id) AS INTEGER) AS rank_in_store
+  FROM c) WHERE rank_in_store <= 20"""
+
+
+INVENTORY_CLEANUP_SQL = cleanup_sql(CURRENT_POS_SQL)
+
+
+def caps_sql(current_sql: str) -> str:
+    norm = "lower(regexp_replace({0}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
+    match = " AND ".join(f"(c.{f} IS NULL OR {norm.format('c.' + f)} = {norm.format('i.' + f)})"
+                         for f in ("client", "manufacturer", "category", "brand"))
+    spec = " + ".join(f"CASE WHEN c.{f} IS NULL THEN 0 ELSE 1 END" for f in ("client", "manufacturer", "category", "brand"))
+    return f"""
+WITH r AS ({_rules_sql(current_sql)}),
+a AS (
+  SELECT organization_unit_num, retailer_item_id, sales_dt, on_hand_inventory_qty,
+         CASE WHEN is_phantom THEN 'PHANTOM_INVENTORY' WHEN is_void THEN 'VOID' ELSE 'SLOW_SALES' END AS alert_type,
+         CASE WHEN is_phantom THEN 1 WHEN is_void THEN 2 ELSE 3 END AS priority,
+         CASE WHEN is_phantom OR is_void THEN lost_sales_amt ELSE lost_2d END AS lost_sales_amt
+  FROM r WHERE is_phantom OR is_void OR lost_2d > 0),
+items AS (
+  SELECT {canonical_item_sql('retailer_item_id')} AS item, client, manufacturer, category, brand FROM item_master),
+ic AS (
+  SELECT item, cap_id, min_lost_sales_amt, max_alerts_per_store FROM (
+    SELECT i.item, c.*, row_number() OVER (PARTITION BY i.item ORDER BY {spec} DESC, c.cap_id) AS rn
+    FROM items i JOIN alert_caps c ON {match}) WHERE rn = 1),
+k AS (
+  SELECT a.*, ic.cap_id, ic.min_lost_sales_amt, ic.max_alerts_per_store
+  FROM a LEFT JOIN ic ON ic.item = a.retailer_item_id
+  WHERE ic.cap_id IS NULL OR a.lost_sales_amt >= ic.min_lost_sales_amt),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY organization_unit_num, sales_dt, cap_id
+                               ORDER BY priority, lost_sales_amt DESC, retailer_item_id) AS rn FROM k)
+SELECT organization_unit_num, retailer_item_id, sales_dt, alert_type, priority, lost_sales_amt, cap_id,
+       on_hand_inventory_qty
+FROM n WHERE cap_id IS NULL OR max_alerts_per_store IS NULL OR rn <= max_alerts_per_store"""
+
+
+ALERT_CAPS_FILTER_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, sales_dt, alert_type, priority, lost_sales_amt, cap_id
+FROM ({caps_sql(CURRENT_POS_SQL)})"""
+
+
+def publish_sql(current_sql: str, version: str = "v1", day_sql: str | None = None) -> str:
+    day_filter = f"WHERE sales_dt = {day_sql}" if day_sql else ""
+    return f"""
+WITH cur AS ({current_sql}),
+rows AS (
+  SELECT organization_unit_num, retailer_item_id, sales_dt, alert_type, priority, lost_sales_amt, on_hand_inventory_qty
+  FROM ({caps_sql(current_sql)})
+  UNION ALL
+  SELECT organization_unit_num, retailer_item_id, sales_dt, alert_type, 4, NULL, on_hand_inventory_qty
+  FROM ({cleanup_sql(current_sql, all_days=True)})),
+num AS (
+  SELECT *, row_number() OVER (PARTITION BY sales_dt ORDER BY priority, lost_sales_amt DESC NULLS LAST,
+                               organization_unit_num, retailer_item_id) AS n
+  FROM rows {day_filter})
+SELECT '{version}' || '-' || strftime(sales_dt, '%Y%m%d') || '-' || CAST(n AS VARCHAR) AS alert_id, alert_type,
+       num.organization_unit_num, s.store_name, retailer_item_id, sales_dt, lost_sales_amt, on_hand_inventory_qty
+FROM num LEFT JOIN (SELECT organization_unit_num, min(store_name) AS store_name FROM store_master GROUP BY 1) s
+  ON s.organization_unit_num = num.organization_unit_num"""
+
+
+DAILY_ALERT_PUBLISH_SQL = publish_sql(CURRENT_POS_KNOWN_STORES_SQL, "v1",
+                                      f"(SELECT max(sales_dt) FROM ({CURRENT_POS_KNOWN_STORES_SQL}))")
+
+TRAILING_ZERO_RUN_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, max(sales_dt) AS last_dt,
+       CAST(CASE WHEN max(CASE WHEN pos_item_qty > 0 THEN sales_dt END) IS NULL THEN max(sales_dt) - min(sales_dt) + 1
+            ELSE max(sales_dt) - max(CASE WHEN pos_item_qty > 0 THEN sales_dt END) END AS INTEGER) AS zero_run,
+       CAST(max(sales_dt) - max(CASE WHEN pos_item_qty > 0 THEN sales_dt END) AS INTEGER) AS days_since_sale
+FROM ({CURRENT_POS_SQL}) GROUP BY 1, 2"""

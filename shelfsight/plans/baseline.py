@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfsight.functions.dates import day_number
 from shelfsight.operators.series import days_range
 from shelfsight.operators.tables import read_or_empty, write_partitioned
-from shelfsight.plans.common import SERIES, SERIES_DAY, Tables, current_pos, unit_price_of_row
+from shelfsight.plans.common import CURRENT_POS_SQL, SERIES, SERIES_DAY, Tables, current_pos, unit_price_of_row
 from shelfsight.session import table_path
 
 MONEY = "decimal(15,2)"
@@ -179,3 +179,76 @@ def monitoring_frame(current: DataFrame) -> DataFrame:
 
 def forecast_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring_frame(current_pos(Tables(spark, data_dir).pos_daily))
+
+
+# ---------------------------------------------------------------- reference SQL
+# LOESS baseline written as a self-join on the 12 same-weekday days (DuckDB).
+def baseline_sql(current_sql: str) -> str:
+    return f"""
+WITH cur AS ({current_sql}),
+h AS (
+  SELECT t.organization_unit_num, t.retailer_item_id, t.sales_dt, k, coalesce(p.pos_item_qty, 0) AS y
+  FROM cur t CROSS JOIN range(1, 13) r(k)
+  JOIN cur p ON p.organization_unit_num = t.organization_unit_num AND p.retailer_item_id = t.retailer_item_id
+            AND p.sales_dt = t.sales_dt - CAST(7 * k AS INTEGER)),
+r AS (
+  SELECT *, count(*) OVER g AS m, row_number() OVER (PARTITION BY organization_unit_num, retailer_item_id, sales_dt
+                                                     ORDER BY k) AS rk
+  FROM h WINDOW g AS (PARTITION BY organization_unit_num, retailer_item_id, sales_dt)),
+w AS (SELECT *, CAST(m + 1 - rk AS DOUBLE) AS x, pow(1 - pow(rk / CAST(m AS DOUBLE), 3), 3) AS wt FROM r),
+s AS (
+  SELECT organization_unit_num, retailer_item_id, sales_dt, max(m) AS m, sum(wt) AS sw, sum(wt * x) AS sx,
+         sum(wt * x * x) AS sxx, sum(wt * y) AS sy, sum(wt * x * y) AS sxy
+  FROM w GROUP BY ALL),
+f AS (
+  SELECT *, sw * sxx - sx * sx AS den FROM s)
+SELECT c.organization_unit_num, c.retailer_item_id, c.sales_dt,
+       CAST(CASE WHEN coalesce(f.m, 0) >= 2 AND f.den > 0 THEN
+         round(greatest(0.0, ((f.sw * f.sxy - f.sx * f.sy) / f.den) * (f.m + 1)
+                        + (f.sy - ((f.sw * f.sxy - f.sx * f.sy) / f.den) * f.sx) / f.sw), 2) END AS DECIMAL(15,2))
+         AS baseline_qty,
+       CAST(coalesce(f.m, 0) AS INTEGER) AS n_points,
+       c.pos_item_qty, c.pos_amt, c.unit_price, c.on_hand_inventory_qty
+FROM cur c LEFT JOIN f USING (organization_unit_num, retailer_item_id, sales_dt)"""
+
+
+def lost_sales_sql(current_sql: str) -> str:
+    return f"""
+SELECT *, CAST(coalesce(round((CAST(baseline_qty AS DOUBLE) - pos_item_qty) * price, 2), 0) AS DECIMAL(15,2))
+          AS lost_sales_amt
+FROM (SELECT *, CASE WHEN unit_price > 0 THEN unit_price
+                     WHEN pos_amt > 0 AND pos_item_qty > 0 THEN CAST(pos_amt AS DOUBLE) / pos_item_qty END AS price
+      FROM ({baseline_sql(current_sql)}))"""
+
+LOESS_BASELINE_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, sales_dt, baseline_qty, n_points
+FROM ({baseline_sql(CURRENT_POS_SQL)})"""
+
+LOST_SALES_VALUE_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, sales_dt, lost_sales_amt FROM ({lost_sales_sql(CURRENT_POS_SQL)})"""
+
+BASELINE_ACCURACY_SQL = f"""
+WITH p AS (
+  SELECT retailer_item_id, pos_item_qty AS a, CAST(baseline_qty AS DOUBLE) AS f, pos_item_qty - CAST(baseline_qty AS DOUBLE) AS e
+  FROM ({baseline_sql(CURRENT_POS_SQL)}) WHERE pos_item_qty IS NOT NULL AND baseline_qty IS NOT NULL),
+g AS (
+  SELECT coalesce(retailer_item_id, 'ALL') AS retailer_item_id, count(*) AS n, avg(e) AS me, avg(abs(e)) AS mae,
+         sqrt(avg(e * e)) AS rmse, avg(CASE WHEN a <> 0 THEN abs(e) / abs(a) END) AS mape,
+         avg(CASE WHEN abs(a) + abs(f) > 0 THEN 2 * abs(e) / (abs(a) + abs(f)) END) AS smape,
+         CASE WHEN sum(a) <> 0 THEN sum(f) / sum(a) END AS bias,
+         CASE WHEN var_pop(a) > 0 THEN 1 - var_pop(e) / var_pop(a) END AS r2
+  FROM p GROUP BY GROUPING SETS ((retailer_item_id), ()))
+SELECT * FROM g"""
+
+FORECAST_MONITORING_SQL = f"""
+WITH b AS ({baseline_sql(CURRENT_POS_SQL)}),
+j AS (
+  SELECT b.organization_unit_num, b.retailer_item_id, b.sales_dt, b.pos_item_qty AS actual,
+         CAST(b.baseline_qty AS DOUBLE) AS loess, n.pos_item_qty AS naive
+  FROM b LEFT JOIN b n ON n.organization_unit_num = b.organization_unit_num
+                      AND n.retailer_item_id = b.retailer_item_id AND n.sales_dt = b.sales_dt - 7)
+SELECT *, actual - loess AS err_loess, actual - naive AS err_naive,
+       CASE WHEN actual - naive IS NULL THEN 'loess' WHEN actual - loess IS NULL THEN 'naive'
+            WHEN abs(actual - loess) < abs(actual - naive) THEN 'loess'
+            WHEN abs(actual - loess) > abs(actual - naive) THEN 'naive' ELSE 'tie' END AS better_engine
+FROM j WHERE actual IS NOT NULL AND (loess IS NOT NULL OR naive IS NOT NULL)"""

@@ -90,3 +90,43 @@ def unit_price_of_row() -> "F.Column":
     derived = F.when((F.col("pos_amt") > 0) & (F.col("pos_item_qty") > 0),
                      F.col("pos_amt").cast("double") / F.col("pos_item_qty"))
     return F.when(up.isNotNull() & ~F.isnan(up) & (up > 0), up).otherwise(derived)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB text of the current POS rows, used by the reference queries that test
+# the jobs (tables registered as views under their own names).
+_EDGE_SPACE_SQL = r"'^[\s\p{Z}]+|[\s\p{Z}]+$'"
+
+
+def canonical_item_sql(col: str) -> str:
+    return f"regexp_replace(regexp_replace({col}, {_EDGE_SPACE_SQL}, '', 'g'), '^0+', '')"
+
+
+def current_pos_sql(known_stores: bool = False) -> str:
+    """DuckDB SELECT of the current POS rows (same rules as ``current_pos``)."""
+    store_check = ("AND organization_unit_num IN (SELECT organization_unit_num FROM store_master)"
+                   if known_stores else "")
+    return f"""
+    SELECT organization_unit_num, item AS retailer_item_id, sales_dt, qty AS pos_item_qty, pos_amt,
+           oh AS on_hand_inventory_qty, up AS unit_price, load_ts, n_versions, retailer, client, country_code
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY organization_unit_num, item, sales_dt
+                                   ORDER BY load_ts DESC, retailer_item_id ASC, qty DESC NULLS LAST) AS rn,
+                count(*) OVER (PARTITION BY organization_unit_num, item, sales_dt) AS n_versions
+      FROM (
+        SELECT *, {canonical_item_sql('retailer_item_id')} AS item,
+               CASE WHEN isnan(pos_item_qty) THEN NULL ELSE pos_item_qty END AS qty,
+               CASE WHEN isnan(on_hand_inventory_qty) THEN NULL ELSE on_hand_inventory_qty END AS oh,
+               CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS up
+        FROM pos_daily) v
+      WHERE item <> '' AND sales_dt <= CAST(load_ts AS DATE) {store_check}) r
+    WHERE rn = 1"""
+
+
+CURRENT_POS_SQL = current_pos_sql(False)
+CURRENT_POS_KNOWN_STORES_SQL = current_pos_sql(True)
+
+POS_INGEST_SQL = f"""
+SELECT organization_unit_num, retailer_item_id, sales_dt, pos_item_qty, pos_amt, on_hand_inventory_qty,
+       unit_price, load_ts, n_versions
+FROM ({CURRENT_POS_KNOWN_STORES_SQL})"""

@@ -185,3 +185,6 @@ def pos_freshness_check(spark: SparkSession, data_dir: str, as_of=None, max_lag:
         if stale:
             raise StaleFeedError(f"stale POS feed for retailers: {stale}")
     return report
+
+
+from shelfsight.plans.common import POS_INGEST_SQL  # reference text of the clean table
