@@ -12,7 +12,8 @@ from shelfsight.functions.keys import canonical_item_id, nan_to_null, padded_id,
 from shelfsight.operators.pick import pick_one
 from shelfsight.operators.series import densify_days
 from shelfsight.operators.tables import VersionedTable, write_partitioned
-from shelfsight.plans.common import CLEAN_COLUMNS, SERIES, SERIES_DAY, Tables, current_pos, validate_pos
+from shelfsight.plans.common import (CLEAN_COLUMNS, CURRENT_POS_SQL, POS_INGEST_SQL, SERIES, SERIES_DAY, Tables,
+                                     canonical_item_sql, current_pos, validate_pos)
 from shelfsight.session import table_path
 
 
@@ -187,4 +188,73 @@ def pos_freshness_check(spark: SparkSession, data_dir: str, as_of=None, max_lag:
     return report
 
 
-from shelfsight.plans.common import POS_INGEST_SQL  # reference text of the clean table
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_GOOD_ROWS_SQL = f"""
+  SELECT *, {canonical_item_sql('retailer_item_id')} AS item,
+         CASE WHEN isnan(pos_item_qty) THEN NULL ELSE pos_item_qty END AS qty
+  FROM pos_daily"""
+
+RESTATEMENT_COMPARE_SQL = f"""
+WITH g AS (SELECT * FROM ({_GOOD_ROWS_SQL}) WHERE item <> '' AND sales_dt <= CAST(load_ts AS DATE)),
+o AS (SELECT *, row_number() OVER (PARTITION BY organization_unit_num, item, sales_dt
+                                   ORDER BY load_ts, retailer_item_id, qty DESC NULLS LAST) AS r_old,
+             row_number() OVER (PARTITION BY organization_unit_num, item, sales_dt
+                                ORDER BY load_ts DESC, retailer_item_id, qty DESC NULLS LAST) AS r_new,
+             count(DISTINCT load_ts) OVER (PARTITION BY organization_unit_num, item, sales_dt) AS n_loads FROM g)
+SELECT a.organization_unit_num, a.item AS retailer_item_id, a.sales_dt, a.qty AS old_qty, b.qty AS new_qty,
+       a.pos_amt AS old_amt, b.pos_amt AS new_amt, b.qty - a.qty AS diff_qty,
+       NOT (a.qty IS NOT DISTINCT FROM b.qty AND a.pos_amt IS NOT DISTINCT FROM b.pos_amt) AS changed, a.n_loads
+FROM o a JOIN o b ON a.organization_unit_num = b.organization_unit_num AND a.item = b.item AND a.sales_dt = b.sales_dt
+WHERE a.r_old = 1 AND b.r_new = 1 AND a.n_loads >= 2"""
+
+STORE_ITEM_DAY_GRID_SQL = f"""
+WITH cur AS ({CURRENT_POS_SQL}),
+b AS (SELECT organization_unit_num, retailer_item_id, min(sales_dt) AS lo, max(sales_dt) AS hi FROM cur GROUP BY 1, 2),
+g AS (SELECT organization_unit_num, retailer_item_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sales_dt
+      FROM b)
+SELECT g.*, c.pos_item_qty, c.on_hand_inventory_qty, CASE WHEN c.sales_dt IS NULL THEN 1 ELSE 0 END AS is_filled
+FROM g LEFT JOIN cur c USING (organization_unit_num, retailer_item_id, sales_dt)"""
+
+SERIES_ELIGIBILITY_SQL = f"""
+WITH cur AS ({CURRENT_POS_SQL})
+SELECT organization_unit_num, retailer_item_id, count(CASE WHEN pos_item_qty > 0 THEN 1 END) AS n_positive_days,
+       min(CASE WHEN pos_item_qty > 0 THEN sales_dt END) AS first_sale_dt,
+       max(CASE WHEN pos_item_qty > 0 THEN sales_dt END) AS last_sale_dt,
+       coalesce(count(CASE WHEN pos_item_qty > 0 THEN 1 END) >= 42
+                AND max(CASE WHEN pos_item_qty > 0 THEN sales_dt END) >= (SELECT max(sales_dt) FROM cur) - 28, false)
+         AS eligible
+FROM cur GROUP BY 1, 2"""
+
+APPROVED_ITEM_FILTER_SQL = f"""
+WITH cur AS ({CURRENT_POS_SQL}),
+ap AS (SELECT DISTINCT {canonical_item_sql('retailer_item_id')} AS item FROM item_master WHERE approved)
+SELECT organization_unit_num, retailer_item_id, sales_dt, pos_item_qty, pos_amt FROM cur
+WHERE (SELECT count(*) FROM ap) = 0 OR retailer_item_id IN (SELECT item FROM ap)"""
+
+ITEM_KEY_NORMALIZE_SQL = f"""
+WITH raw AS (SELECT retailer_item_id AS raw_id FROM pos_daily UNION ALL SELECT retailer_item_id FROM visit_responses),
+g AS (SELECT raw_id, count(*) AS n_rows FROM raw WHERE raw_id IS NOT NULL GROUP BY 1),
+cat AS (SELECT DISTINCT {canonical_item_sql('retailer_item_id')} AS c FROM item_master)
+SELECT raw_id, {canonical_item_sql('raw_id')} AS canonical_id,
+       right(repeat('0', 15) || {canonical_item_sql('raw_id')}, 15) AS padded_id,
+       {canonical_item_sql('raw_id')} IN (SELECT c FROM cat) AS in_catalog, n_rows
+FROM g"""
+
+POS_FEED_PROFILE_SQL = f"""
+WITH r AS (SELECT *, {canonical_item_sql('retailer_item_id')} AS item,
+                  CASE WHEN isnan(pos_item_qty) THEN NULL ELSE pos_item_qty END AS qty FROM pos_daily),
+d AS (SELECT sales_dt, count(*) AS n_rows, count(DISTINCT organization_unit_num) AS n_stores,
+             count(DISTINCT item) AS n_items, count(DISTINCT (organization_unit_num, item)) AS n_store_items,
+             sum(qty) AS total_units, count(*) - count(qty) AS n_null_qty FROM r GROUP BY 1),
+c AS (SELECT CAST(unnest(generate_series(min(sales_dt), max(sales_dt), INTERVAL 1 DAY)) AS DATE) AS sales_dt FROM r)
+SELECT c.sales_dt, coalesce(n_rows, 0) AS n_rows, coalesce(n_stores, 0) AS n_stores, coalesce(n_items, 0) AS n_items,
+       coalesce(n_store_items, 0) AS n_store_items, total_units, coalesce(n_null_qty, 0) AS n_null_qty,
+       n_rows IS NULL AS is_missing
+FROM c LEFT JOIN d USING (sales_dt)"""
+
+POS_FRESHNESS_SQL = """
+SELECT regexp_replace(retailer, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS retailer, max(sales_dt) AS newest_dt,
+       max(load_ts) AS newest_load,
+       CAST((SELECT max(sales_dt) FROM pos_daily) + 1 - max(sales_dt) AS INTEGER) AS lag_days,
+       (SELECT max(sales_dt) FROM pos_daily) + 1 - max(sales_dt) <= 2 AS fresh
+FROM pos_daily GROUP BY 1"""

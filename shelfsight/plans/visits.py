@@ -10,7 +10,7 @@ from shelfsight.functions.keys import canonical_item_id, clean_state, norm_text,
 from shelfsight.operators.pick import pick_one
 from shelfsight.operators.rules import most_specific_rule
 from shelfsight.operators.tables import write_partitioned
-from shelfsight.plans.common import Tables, current_pos
+from shelfsight.plans.common import CURRENT_POS_KNOWN_STORES_SQL, Tables, canonical_item_sql, current_pos
 from shelfsight.session import table_path
 
 STANDARD_COLUMNS = ["response_id", "call_id", "organization_unit_num", "retailer_item_id", "call_date",
@@ -141,3 +141,79 @@ def coverage_pre_post_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     g = g.join(states, "organization_unit_num", "left").withColumn("state", F.coalesce("state", F.lit("UNKNOWN")))
     return g.select("organization_unit_num", "state", "period", "n_days", "units",
                     (F.col("units") / F.col("n_days")).alias("units_per_day"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_NORM = "lower(regexp_replace({0}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
+CURRENT_RESPONSES_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY received_ts DESC,
+                                              answer IS NULL, answer) AS rn FROM visit_responses) WHERE rn = 1"""
+
+
+def _std_sql() -> str:
+    match = " AND ".join([f"(m.{f} IS NULL OR {_NORM.format('m.' + f)} = {_NORM.format('r.' + f)})"
+                          for f in ("country_code", "client", "banner")])
+    spec = " + ".join(f"CASE WHEN m.{f} IS NULL THEN 0 ELSE 1 END" for f in ("country_code", "client", "banner"))
+    return f"""
+WITH cur AS (SELECT c.*, {canonical_item_sql('c.retailer_item_id')} AS item, s.banner
+             FROM ({CURRENT_RESPONSES_SQL}) c
+             LEFT JOIN (SELECT organization_unit_num, min(banner) AS banner FROM store_master GROUP BY 1) s
+               USING (organization_unit_num)),
+hits AS (
+  SELECT r.response_id, m.*, row_number() OVER (PARTITION BY r.response_id ORDER BY {spec} DESC, m.mapping_id) AS k
+  FROM cur r JOIN response_mapping m ON m.is_active AND {_NORM.format('m.answer_text')} = {_NORM.format('r.answer')}
+   AND {match})
+SELECT cur.response_id, cur.call_id, cur.organization_unit_num, cur.item AS retailer_item_id, cur.call_date,
+       h.standard_response_cd, h.intervention_rank, h.intervention_group, h.intervention_start_day,
+       h.intervention_end_day, h.mapping_id, cur.received_ts
+FROM cur LEFT JOIN (SELECT * FROM hits WHERE k = 1) h USING (response_id)"""
+
+
+VISIT_RESPONSES_INGEST_SQL = f"SELECT * EXCLUDE (received_ts) FROM ({_std_sql()})"
+STANDARD_RESPONSES_SQL = _std_sql()
+
+DUPLICATE_RESPONSE_GROUPS_SQL = """
+SELECT response_id, count(*) AS n_rows, count(DISTINCT v) AS n_distinct_rows, max(received_ts) AS kept_received_ts,
+       coalesce(list_sort(list_distinct(list(regexp_replace(answer, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))
+                 FILTER (WHERE answer IS NOT NULL))), CAST([] AS VARCHAR[])) AS answers,
+       count(DISTINCT lower(regexp_replace(answer, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))) > 1 AS has_conflict
+FROM (SELECT *, visit_responses AS v FROM visit_responses) GROUP BY response_id HAVING count(*) > 1"""
+
+_VISITS_SQL = """
+SELECT call_id, min(organization_unit_num) AS organization_unit_num, min(country_code) AS country_code,
+       max(epoch(visit_end_ts) - epoch(visit_start_ts)) / 60.0 AS duration_min, max(tasks_done) AS tasks,
+       max(CASE WHEN visit_end_ts IS NULL THEN 1 ELSE 0 END) AS no_end
+FROM visit_responses GROUP BY call_id"""
+
+TIME_PER_TASK_SQL = f"""
+SELECT country_code, count(*) AS n_visits, sum(tasks * duration_min) / sum(tasks * tasks) AS minutes_per_task,
+       avg(duration_min) AS mean_duration
+FROM ({_VISITS_SQL}) WHERE no_end = 0 AND duration_min > 0 AND tasks > 0 GROUP BY 1"""
+
+VISIT_DURATION_OUTLIERS_SQL = f"""
+SELECT call_id, organization_unit_num, duration_min, CAST(tasks AS INTEGER) AS tasks, reason = 'ok' AS kept, reason
+FROM (SELECT *, CASE WHEN no_end = 1 OR duration_min IS NULL OR tasks IS NULL THEN 'invalid'
+                     WHEN duration_min < 2 THEN 'too_short' WHEN duration_min > 30 * tasks THEN 'too_long'
+                     ELSE 'ok' END AS reason FROM ({_VISITS_SQL}))"""
+
+VISIT_SESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT organization_unit_num, visit_start_ts FROM visit_responses),
+f AS (SELECT *, CASE WHEN lag(visit_start_ts) OVER w IS NULL
+                       OR visit_start_ts - lag(visit_start_ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS nw
+      FROM s WINDOW w AS (PARTITION BY organization_unit_num ORDER BY visit_start_ts)),
+i AS (SELECT *, sum(nw) OVER (PARTITION BY organization_unit_num ORDER BY visit_start_ts) AS sid FROM f)
+SELECT i.organization_unit_num, min(v.visit_start_ts) AS session_start,
+       max(v.visit_start_ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS n_rows,
+       count(DISTINCT v.call_id) AS n_calls
+FROM visit_responses v JOIN i USING (organization_unit_num, visit_start_ts) GROUP BY i.organization_unit_num, i.sid"""
+
+COVERAGE_PRE_POST_SQL = f"""
+WITH st AS (SELECT organization_unit_num, min(call_date) AS start FROM visit_responses GROUP BY 1),
+sm AS (SELECT organization_unit_num,
+              coalesce(nullif(upper(regexp_replace(min(state), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), ''),
+                       'UNKNOWN') AS state FROM store_master GROUP BY 1),
+c AS (SELECT cur.*, CASE WHEN sales_dt < st.start THEN 'pre' ELSE 'post' END AS period
+      FROM ({CURRENT_POS_KNOWN_STORES_SQL}) cur JOIN st USING (organization_unit_num))
+SELECT organization_unit_num, coalesce(sm.state, 'UNKNOWN') AS state, period, count(DISTINCT sales_dt) AS n_days,
+       sum(pos_item_qty) AS units, sum(pos_item_qty) / count(DISTINCT sales_dt) AS units_per_day
+FROM c LEFT JOIN sm USING (organization_unit_num) GROUP BY ALL"""
