@@ -46,6 +46,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     nodes = cut_lineage(nodes)
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     e = cut_lineage(e.join(out_deg, "src"))
     ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
