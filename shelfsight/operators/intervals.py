@@ -20,8 +20,9 @@ def as_of_lookup(facts: DataFrame, ranges: DataFrame, key: str, t_col: str, star
     When several ranges match, the one with the latest start wins. Small range
     tables (checked) are grouped into one array per key and broadcast: each fact
     row then picks its range with array functions, with no shuffle of the facts.
-    Larger range tables take a shuffled equi-join on the key plus a per-fact
-    pick.
+    Larger range tables are first cut into disjoint pieces per key (work on the
+    range table only); facts then take a shuffled equi-join to the pieces on
+    (key, month of ``t_col``), which matches each fact to at most one piece.
     """
     if small_enough(ranges, max_broadcast_rows):
         packed = ranges.groupBy(key).agg(
@@ -35,10 +36,39 @@ def as_of_lookup(facts: DataFrame, ranges: DataFrame, key: str, t_col: str, star
         for v in value_cols:
             out = out.withColumn(v, F.col("_hit")[v])
         return out.drop("_ranges", "_hit")
-    fid = "_fact_id"
-    tagged = facts.withColumn(fid, F.monotonically_increasing_id())
-    r = ranges.select(F.col(key).alias("_k"), F.col(start).alias("_s"), F.col(end).alias("_e"), *value_cols)
-    cond = (tagged[key] == r["_k"]) & (r["_s"] <= tagged[t_col]) & (r["_e"].isNull() | (tagged[t_col] < r["_e"]))
-    joined = tagged.join(r, cond, "left")
-    w = Window.partitionBy(fid).orderBy(F.col("_s").desc_nulls_last())
-    return joined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_k", "_s", "_e", fid)
+    segs = _segments(ranges, key, start, end, value_cols)
+    # Facts meet only the segments of their key that overlap their month: each
+    # fact matches at most one segment, and a hot key spreads over its months.
+    span = facts.agg(F.min(t_col).alias("_lo"), F.max(t_col).alias("_hi"))
+    segs = segs.crossJoin(F.broadcast(span)).where(F.col("_e").isNull() | (F.col("_e") > F.col("_lo")))
+    seg_lo = _month(F.greatest(F.col("_s"), F.col("_lo")))
+    seg_hi = _month(F.coalesce(F.least(F.col("_e"), F.col("_hi")), F.col("_hi")))
+    segs = segs.where(F.col("_s") <= F.col("_hi")).withColumn(
+        "_sb", F.explode(F.sequence(seg_lo, seg_hi, F.expr("INTERVAL 1 MONTH")))).drop("_lo", "_hi")
+    tagged = facts.withColumn("_b", _month(F.col(t_col)))
+    cond = ((tagged[key] == segs["_k"]) & (tagged["_b"] == segs["_sb"]) & (segs["_s"] <= tagged[t_col])
+            & (segs["_e"].isNull() | (tagged[t_col] < segs["_e"])))
+    return tagged.join(segs, cond, "left").drop("_b", "_sb", "_k", "_s", "_e")
+
+
+def _month(c):
+    return F.date_trunc("month", c)
+
+
+def _segments(ranges: DataFrame, key: str, start: str, end: str, value_cols: list[str]) -> DataFrame:
+    """Disjoint [_s, _e) pieces per key, each carrying the values of the covering
+    range with the latest start; pieces covered by no range are dropped.
+
+    Work is on the range table only: its boundaries cut each key's time line
+    into pieces, and each piece picks its winner among the ranges of the key.
+    """
+    r = ranges.where(F.col(key).isNotNull() & F.col(start).isNotNull())
+    bounds = r.select(F.col(key).alias("_k"), F.col(start).alias("_t")).unionByName(
+        r.where(F.col(end).isNotNull()).select(F.col(key).alias("_k"), F.col(end).alias("_t"))).distinct()
+    w = Window.partitionBy("_k").orderBy("_t")
+    pieces = bounds.select("_k", F.col("_t").alias("_s"), F.lead("_t").over(w).alias("_e"))
+    rr = r.select(F.col(key).alias("_rk"), F.col(start).alias("_rs"), F.col(end).alias("_re"), *value_cols)
+    cover = (pieces["_k"] == rr["_rk"]) & (rr["_rs"] <= pieces["_s"]) & (rr["_re"].isNull() | (pieces["_s"] < rr["_re"]))
+    best = pieces.join(rr, cover).groupBy("_k", "_s", "_e").agg(
+        F.max_by(F.struct(*value_cols), F.col("_rs")).alias("_v"))
+    return best.select("_k", "_s", "_e", *[F.col("_v")[v].alias(v) for v in value_cols])

@@ -118,7 +118,8 @@ def usage_duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     skus = t.sku_prices.select("sku").distinct().withColumn("_known", F.lit(True))
     u = t.usage_records.join(skus, "sku", "left")
-    secs = F.col("usage_end_time").cast("timestamp").cast("long") - F.col("usage_start_time").cast("timestamp").cast("long")
+    secs = (F.unix_micros(F.col("usage_end_time").cast("timestamp"))
+            - F.unix_micros(F.col("usage_start_time").cast("timestamp"))) / 1e6
     end, start = F.col("usage_end_time"), F.col("usage_start_time")
     return u.groupBy("workspace_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum(end.isNull().cast("long")).alias("n_missing_end"),
@@ -126,3 +127,56 @@ def usage_duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((F.col("usage_quantity") < 0).cast("long")).alias("n_negative"),
         F.sum(F.col("_known").isNull().cast("long")).alias("n_unknown_sku"),
         F.round(F.coalesce(F.sum(F.when(end >= start, secs / 60.0)), F.lit(0.0)), 2).alias("total_minutes"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB text of the cost jobs (tables registered as views under their own
+# names); the tests compare the jobs with it.
+_TRIM = r"regexp_replace({}, '^\s+|\s+$', '', 'g')"
+_KV = ("list_filter(list_transform(list_filter(string_split(regexp_replace(" + _TRIM.format("tags")
+       + r", '^[,\s]+|[,\s]+$', '', 'g'), ','), lambda p: instr(p, ':') > 0), lambda p: {'k': lower("
+       + _TRIM.format("split_part(p, ':', 1)") + "), 'v': " + _TRIM.format("substr(p, instr(p, ':') + 1)")
+       + "}), lambda x: x.k <> '')")
+
+TAGGED_USAGE_SQL = f"""
+SELECT *, list_filter(kv, lambda x: x.k = 'client')[-1].v AS client, list_filter(kv, lambda x: x.k = 'job')[-1].v AS job,
+       list_filter(kv, lambda x: x.k = 'env')[-1].v AS env
+FROM (SELECT *, {_KV} AS kv FROM usage_records)"""
+
+USAGE_TAG_PARSE_SQL = f"SELECT usage_id, client, job, env FROM ({TAGGED_USAGE_SQL})"
+
+_PRICED_SQL = """
+SELECT u.*, m.unit_price, u.usage_quantity * m.unit_price AS cost
+FROM ({usage}) u
+LEFT JOIN (
+  SELECT usage_id, arg_max(p.unit_price, p.price_start_time) AS unit_price
+  FROM ({usage}) x JOIN sku_prices p
+    ON x.sku = p.sku AND p.price_start_time <= x.usage_start_time
+   AND (p.price_end_time IS NULL OR x.usage_start_time < p.price_end_time)
+  GROUP BY usage_id) m USING (usage_id)"""
+
+USAGE_PRICE_AS_OF_SQL = (
+    "SELECT usage_id, sku, usage_quantity, unit_price, cost FROM ("
+    + _PRICED_SQL.format(usage="SELECT * FROM usage_records") + ")")
+
+COST_ATTRIBUTION_SQL = f"""
+WITH d AS (
+  SELECT strftime(usage_start_time, '%Y-%m') AS month, coalesce(client, 'untagged') AS client,
+         coalesce(job, 'untagged') AS job, sku, usage_start_time, usage_quantity, unit_price, cost
+  FROM ({_PRICED_SQL.format(usage=TAGGED_USAGE_SQL)}))
+SELECT month, client, job, sku, count(*) AS n_records, count(DISTINCT CAST(usage_start_time AS DATE)) AS n_days,
+       sum(usage_quantity) AS quantity, sum(cost) FILTER (WHERE unit_price IS NOT NULL) AS cost,
+       coalesce(sum(usage_quantity) FILTER (WHERE unit_price IS NULL), 0) AS unpriced_quantity,
+       CASE WHEN sum(usage_quantity) FILTER (WHERE unit_price IS NOT NULL) <> 0
+            THEN sum(cost) FILTER (WHERE unit_price IS NOT NULL)
+                 / sum(usage_quantity) FILTER (WHERE unit_price IS NOT NULL) END AS avg_price
+FROM d GROUP BY ALL"""
+
+USAGE_DURATION_CHECK_SQL = """
+SELECT workspace_id, count(*) AS n_records, count(*) FILTER (WHERE usage_end_time IS NULL) AS n_missing_end,
+       count(*) FILTER (WHERE usage_end_time < usage_start_time) AS n_end_before_start,
+       count(*) FILTER (WHERE usage_quantity < 0) AS n_negative,
+       count(*) FILTER (WHERE sku NOT IN (SELECT sku FROM sku_prices WHERE sku IS NOT NULL) OR sku IS NULL) AS n_unknown_sku,
+       round(coalesce(sum(epoch_us(usage_end_time) - epoch_us(usage_start_time))
+                      FILTER (WHERE usage_end_time >= usage_start_time), 0) / 60e6, 2) AS total_minutes
+FROM usage_records GROUP BY workspace_id"""

@@ -203,15 +203,20 @@ def test_most_specific_rule(spark):
 def test_as_of_lookup_both_paths(spark, limit):
     t = dt.datetime
     ranges = spark.createDataFrame([("a", t(2021, 1, 1), t(2021, 2, 1), 1.0), ("a", t(2021, 2, 1), None, 2.0),
-                                    ("b", t(2021, 1, 15), t(2021, 1, 20), 5.0)],
+                                    ("b", t(2021, 1, 15), t(2021, 1, 20), 5.0), ("a", t(2021, 1, 10), t(2021, 1, 12), 9.0),
+                                    ("d", t(2020, 6, 1), None, 4.0), ("d", t(2021, 3, 1), None, 6.0)],
                                    "sku string, s timestamp, e timestamp, price double")
     facts = spark.createDataFrame([(1, "a", t(2020, 12, 31)), (2, "a", t(2021, 1, 1)), (3, "a", t(2021, 2, 1)),
                                    (4, "a", t(2030, 1, 1)), (5, "b", t(2021, 1, 20)), (6, "b", t(2021, 1, 16)),
-                                   (7, "c", t(2021, 1, 16)), (8, None, t(2021, 1, 16)), (9, "a", None)],
+                                   (7, "c", t(2021, 1, 16)), (8, None, t(2021, 1, 16)), (9, "a", None),
+                                   (10, "a", t(2021, 1, 11)), (11, "a", t(2021, 1, 12)), (12, "d", t(2021, 2, 28)),
+                                   (13, "d", t(2021, 3, 1)), (14, "d", t(2020, 5, 31))],
                                   "id long, sku string, ts timestamp")
     got = as_of_lookup(facts, ranges, "sku", "ts", "s", "e", ["price"], max_broadcast_rows=limit)
     res = {r.id: r.price for r in got.collect()}
-    assert res == {1: None, 2: 1.0, 3: 2.0, 4: 2.0, 5: None, 6: 5.0, 7: None, 8: None, 9: None}
+    assert res == {1: None, 2: 1.0, 3: 2.0, 4: 2.0, 5: None, 6: 5.0, 7: None, 8: None, 9: None,
+                   10: 9.0, 11: 1.0, 12: 4.0, 13: 6.0, 14: None}
+    assert got.count() == facts.count()
 
 
 def test_densify_and_gap_fills(spark):
