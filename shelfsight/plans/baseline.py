@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.dates import day_number
@@ -37,11 +37,14 @@ _FIT = """
 
 def with_baseline(current: DataFrame, weeks: int = WEEKS) -> DataFrame:
     """Add ``baseline_qty`` (decimal(15,2), nullable) and ``n_points`` to every current row."""
+    # Same-weekday history only: the frame holds at most ``weeks`` rows. The
+    # window is clustered by series and weekday, which hash partitioning on the
+    # series alone also satisfies, so it can share the series exchange.
+    same_weekday = (Window.partitionBy(*SERIES, F.pmod(day_number("sales_dt"), 7))
+                    .orderBy(day_number("sales_dt")).rangeBetween(-7 * weeks, -7))
     hist = F.collect_list(F.struct(day_number("sales_dt").alias("dn"),
-                                   F.coalesce("pos_item_qty", F.lit(0.0)).alias("y"))
-                          ).over(days_range(SERIES, -7 * weeks, -7))
-    df = current.withColumn("_dn", day_number("sales_dt")).withColumn("_h", hist)
-    df = df.withColumn("_h", F.expr("array_sort(filter(_h, h -> (_dn - h.dn) % 7 = 0))"))
+                                   F.coalesce("pos_item_qty", F.lit(0.0)).alias("y"))).over(same_weekday)
+    df = current.withColumn("_h", F.array_sort(hist))
     df = df.withColumn("n_points", F.size("_h"))
     df = df.withColumn("pts", F.expr(
         "transform(_h, (h, i) -> named_struct('x', cast(i + 1 as double), 'y', h.y,"
