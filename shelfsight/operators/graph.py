@@ -18,25 +18,34 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) with component = smallest node id of its connected component.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when no label changes, after at
-    most (diameter) rounds.
+    Alternating stars: every node first ties its larger neighbours, then its
+    smaller ones, to the smallest node it knows. Edges only ever shrink toward
+    the smallest node, so a chain of n nodes settles in about log(n) rounds.
+    The loop ends when a round leaves the edges unchanged, whatever their number.
     """
-    e = undirected(edges, src, dst)
-    labels = e.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        offers = e.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+    e = cut_lineage(edges.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
+                    .where(F.col("src") != F.col("dst")).distinct())
+    state = _fingerprint(e)
+    while state[0]:
+        both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        smallest = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("low"))
+        large = both.join(smallest, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        smallest = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(smallest, "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("low").alias("dst"))
+        e = cut_lineage(small.where(F.col("src") != F.col("dst")).distinct())
+        if (now := _fingerprint(e)) == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = now
+    roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return e.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes: equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
