@@ -54,6 +54,22 @@ def certain_pieces(path: str) -> re.Pattern[bytes]:
     return re.compile(b"(?s).[^ \n]*" + (b"(?:%s)*" % b"|".join(inside) if inside else b""))
 
 
+class Pieces(dict):
+    """The ids of the pieces met so far, as little-endian 32-bit numbers; a new piece is encoded when it is asked for."""
+
+    def __init__(self, merges: tiktoken.Encoding):
+        self.merges = merges
+
+    def __missing__(self, piece: bytes) -> bytes:
+        self[piece] = ids = np.array(self.merges.encode(piece.decode(), allowed_special="all"), "<u4").tobytes()
+        return ids
+
+    def encode(self, pieces: list[bytes]) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, pieces))
+
+
 def encode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ids, the text's token ids (a column of that name is replaced).
 
@@ -64,14 +80,9 @@ def encode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     docs = without(docs, "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges, piece, known = vocabulary(path)[0], certain_pieces(path), {}
+        piece, known = certain_pieces(path), Pieces(vocabulary(path)[0])
         for batch in batches:
-            pieces = [piece.findall((x.as_py() or "").encode()) for x in batch.column(text)]
-            if len(known) > REMEMBERED:
-                known.clear()
-            for new in set().union(*pieces) - known.keys():
-                known[new] = np.array(merges.encode(new.decode(), allowed_special="all"), "<u4").tobytes()
-            ids = [b"".join(map(known.__getitem__, p)) for p in pieces]
+            ids = [known.encode(piece.findall((x.as_py() or "").encode())) for x in batch.column(text)]
             yield extended(batch, ids=_lists(ids))
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
@@ -92,7 +103,7 @@ def decode(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary(path)[1]
         for batch in batches:
-            texts = (b"".join(map(tokens.__getitem__, x.values.to_pylist() if x.is_valid else ())) for x in batch.column(ids))
+            texts = (b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist() if x.is_valid else ())) for x in batch.column(ids))
             yield extended(batch, decoded=pa.array((t.decode(errors="replace") for t in texts), pa.string()))
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
