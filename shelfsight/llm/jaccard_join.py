@@ -10,8 +10,9 @@
    cannot lift them to the wanted similarity.
 4. The links found are joined into groups.
 
-No pair is assumed or skipped: a family too large for one task is cut into
-blocks, and every two blocks meet in a task of their own.
+No pair is assumed or skipped. Only sets of alike sizes can be similar, so a family
+is cut by size, each set meeting its own class and the next; a class too large for
+one task is cut into blocks, and every two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -46,15 +47,16 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, key: st
     """
     ratio = Fraction(similarity).limit_denominator(1000)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sets = cut_lineage(docs.mapInArrow(functools.partial(_summaries, n=n), f"key {dict(docs.dtypes)['key']}, set_key long, n_shingles long"))
+    sets = cut_lineage(docs.mapInArrow(functools.partial(_summaries, n=n, ratio=ratio), f"key {dict(docs.dtypes)['key']}, set_key long, n_shingles long, size_class int"))
     families = connected_components(_ties(docs, n, ratio), "a", "b")
-    owners = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
-    members = cut_lineage(owners.join(families.withColumnRenamed("node", "set_key"), "set_key"))
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    placed = (members.join(blocks, "component").withColumn("block", F.expr("pmod(xxhash64(set_key), blocks)").cast("int"))
+    owners = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("size_class").alias("size_class"))
+    members = owners.join(families.withColumnRenamed("node", "set_key"), "set_key")
+    members = cut_lineage(members.withColumn("class", F.explode(F.array("size_class", F.col("size_class") - 1))))
+    blocks = members.groupBy("component", "class").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("sets")).where("sets > 1")
+    placed = (members.join(blocks, ["component", "class"]).withColumn("block", F.expr("pmod(xxhash64(set_key), blocks)").cast("int"))
               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("blocks = 1 or block != other"))
-    meeting = placed.select("key", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    links = (docs.where("text is not null").join(meeting, "key").groupBy("component", "i", "j")
+    meeting = placed.select("key", "component", "class", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    links = (docs.where("text is not null").join(meeting, "key").groupBy("component", "class", "i", "j")
              .applyInArrow(lambda family: _links(family, n, ratio), "a long, b long"))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
     named = groups.join(owners, "set_key").groupBy("component").agg(F.min("key").alias("component_id"))
@@ -69,11 +71,12 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(window_keys(keys, min(n, len(keys)))) if len(keys) else keys
 
 
-def _summaries(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _summaries(batches: Iterator[pa.RecordBatch], n: int, ratio: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(x.as_py(), n) for x in batch.column(1)]
         keys = np.fromiter(map(_set_key, sets), np.uint64, len(sets)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys), pa.array(map(len, sets), pa.int64())], names=["key", "set_key", "n_shingles"])
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys), pa.array(sizes), pa.array(_size_class(sizes, ratio), pa.int32())], names=["key", "set_key", "n_shingles", "size_class"])
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -89,6 +92,10 @@ def _size_classes(ratio: Fraction) -> np.ndarray:
     return np.array(bounds)
 
 
+def _size_class(sizes: np.ndarray | int, ratio: Fraction) -> np.ndarray:
+    return np.searchsorted(_size_classes(ratio), sizes, "right") - 1
+
+
 def part_keys(grams: np.ndarray, ratio: Fraction) -> np.ndarray:
     """Keys of the set's parts; sets of at least the similarity ``ratio`` have one in common.
 
@@ -98,7 +105,7 @@ def part_keys(grams: np.ndarray, ratio: Fraction) -> np.ndarray:
     n-grams. Empty parts count only for a set left with no more parts than that.
     """
     bounds, out = _size_classes(ratio), []
-    own = int(np.searchsorted(bounds, len(grams), "right")) - 1
+    own = int(_size_class(len(grams), ratio))
     for c in {own, max(own - 1, 0)}:
         differ = int((bounds[c + 1] - 1) * (1 - ratio) / ratio)
         parts = differ + 1 + (differ + 5) // 6
