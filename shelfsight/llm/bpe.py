@@ -26,7 +26,7 @@ from shelfsight.llm.keys import extended, without
 
 # how byte-level BPE vocabularies of this family split a text into words before merging
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 300_000  # distinct pieces that a task keeps the ids of
+REMEMBERED = 150_000  # distinct pieces that a task keeps the ids of
 
 
 @functools.lru_cache(maxsize=2)

@@ -2,8 +2,10 @@
 
 1. Every text becomes a set of n-gram keys; equal sets are one from here on.
 2. The n-gram universe is cut into more parts than two similar sets can differ
-   in n-grams, so they agree in at least one part. Sets that agree in a part are
-   tied together; connected ties form families that hold every similar pair.
+   in n-grams, so they agree in some number k of parts or more. Of its parts, each
+   set drops the k - 1 that most sets share; similar sets still have one in common.
+   It ties them together; connected ties form families that hold every similar
+   pair. Passages that many texts share are among the dropped parts.
 3. Within a family, sets are stored in a prefix tree in one global order,
    rarest n-grams first. All sets walk down the tree together, share the
    overlap counted so far, and leave a subtree as soon as what remains in it
@@ -24,16 +26,16 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsight.llm.keys import bucket_count, pack, scramble, unpack, window_keys, word_keys, words
 from shelfsight.operators.graph import connected_components
 from shelfsight.session import cut_lineage
 
-BLOCK = 2_000_000  # n-grams of a family that a task takes from one block
+BLOCK = 1_000_000  # n-grams of a family that a task takes from one block
 RUN = 64  # n-grams that a tree node holds at most
-EMITTED = 3_000_000  # part keys that a task gathers before it ships them
+EMITTED = 1_000_000  # part keys that a task gathers before it ships them
 
 
 def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -80,7 +82,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], n: int, ratio: Fraction) -> It
 
 
 def _set_key(grams: np.ndarray) -> int:
-    return xxhash.xxh3_64_intdigest(grams.tobytes())
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) & ~1  # the last bit is free to tell a set's two size classes apart
 
 
 @functools.lru_cache(maxsize=8)
@@ -96,8 +98,8 @@ def _size_class(sizes: np.ndarray | int, ratio: Fraction) -> np.ndarray:
     return np.searchsorted(_size_classes(ratio), sizes, "right") - 1
 
 
-def part_keys(grams: np.ndarray, ratio: Fraction) -> np.ndarray:
-    """Keys of the set's parts; sets of at least the similarity ``ratio`` have one in common.
+def part_keys(grams: np.ndarray, ratio: Fraction) -> list[tuple[np.ndarray, int]]:
+    """Keys of the set's parts for each of its classes, and how many of them any similar set has too, at least.
 
     The smaller set of a pair fixes the class and with it the number of parts,
     so each set is cut for its own class and for the one below. In a class whose
@@ -106,77 +108,75 @@ def part_keys(grams: np.ndarray, ratio: Fraction) -> np.ndarray:
     """
     bounds, out = _size_classes(ratio), []
     own = int(_size_class(len(grams), ratio))
-    for c in {own, max(own - 1, 0)}:
+    for c in sorted({own, max(own - 1, 0)}):
         differ = int((bounds[c + 1] - 1) * (1 - ratio) / ratio)
         parts = differ + 1 + (differ + 5) // 6
         part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # grams are sorted, and so are their parts
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         sums, part = np.add.reduceat(scramble(grams + np.uint64(c)), first), part[first]
+        common = max(1, len(part) - differ)
         if len(part) <= differ:
             part = np.append(part, np.setdiff1d(np.arange(parts, dtype=np.uint64), part))
             sums = np.append(sums, np.zeros(len(part) - len(sums), np.uint64))
-        out.append(scramble(sums + part * np.uint64(0x2545F4914F6CDD1D) + np.uint64(c + 1)))
-    return np.concatenate(out)
+        out.append((scramble(sums + part * np.uint64(0x2545F4914F6CDD1D) + np.uint64(c + 1)), common))
+    return out
 
 
 def _ties(docs: DataFrame, n: int, ratio: Fraction) -> DataFrame:
-    """(a, b): keys of sets that agree in a part, each tied to the smallest that does."""
+    """(a, b): keys of sets that have one of their rarer parts in common, each tied to the smallest that has it."""
     buckets = bucket_count(docs.sparkSession)
-    schema = "bucket int, parts binary, sets binary"
+    shipped = {"bucket": pa.int32(), "parts": pa.binary(), "owners": pa.binary(), "common": pa.binary(), "index": pa.binary()}
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, owners, total = [], [], 0
+        parts, seen, total = [], {}, 0  # of a set's two classes, the second has an odd key
         for batch in batches:
             for value in batch.column(0):
                 grams = shingles(value.as_py(), n)
-                if len(grams):
-                    parts.append(part_keys(grams, ratio))
-                    owners.append(_set_key(grams))
-                    total += len(parts[-1])
+                if len(grams) and (key := _set_key(grams)) not in seen:
+                    for second, (found, common) in enumerate(part_keys(grams, ratio)):
+                        parts.append(found)
+                        seen[key + second] = common
+                        total += len(found)
                 if total >= EMITTED:
-                    yield ship(parts, owners)
-                    parts, owners, total = [], [], 0
-        if total:
-            yield ship(parts, owners)
-
-    def ship(parts: list[np.ndarray], owners: list[int]) -> pa.RecordBatch:
-        part = np.concatenate(parts)
-        part, owner, a, b = _star(part, np.repeat(np.array(owners, np.uint64), [*map(len, parts)]))
+                    yield ship(parts, seen)
+                    parts, seen, total = [], {}, 0
+        if parts:
+            yield ship(parts, seen)
+
+    def ship(parts: list[np.ndarray], owners: dict[int, int]) -> pa.RecordBatch:
+        part, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [*map(len, parts)])
+        order = np.argsort(part)
+        part, owner = part[order], owner[order]
+        keys, common = np.fromiter(owners, np.uint64, len(owners)), np.fromiter(owners.values(), np.int64, len(owners))
         bucket = ((part >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         cuts = np.searchsorted(bucket, np.arange(buckets + 1))
         rows = []
         for k in np.flatnonzero(np.diff(cuts)):
-            own, index = np.unique(owner[cuts[k] : cuts[k + 1]], return_inverse=True)
-            rows.append({"bucket": int(k), "parts": pack(np.diff(part[cuts[k] : cuts[k + 1]], prepend=np.uint64(0))), "sets": pack(own) + pack(index, 4)})
-        if len(a):  # ties inside the block are settled
-            rows.append({"bucket": int(a[0] % np.uint64(buckets)), "parts": None, "sets": pack(a) + pack(b)})
-        return pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int32()), ("parts", pa.binary()), ("sets", pa.binary())]))
+            here = slice(cuts[k], cuts[k + 1])
+            own, index = np.unique(owner[here], return_inverse=True)
+            rows.append((k, pack(np.diff(part[here], prepend=np.uint64(0))), pack(keys[own]), pack(common[own], 4), pack(index, 4)))
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), shipped.values(), strict=True)], names=[*shipped])
 
     def meet(table: pa.Table) -> pa.Table:
-        parts, owners, ties = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], []
-        for p, s in zip(table["parts"].to_pylist(), table["sets"].to_pylist(), strict=True):
-            if p is None:
-                ties.append((unpack(s[: len(s) // 2]), unpack(s[len(s) // 2 :])))
-            else:
-                parts.append(np.cumsum(unpack(p), dtype=np.uint64))
-                index = len(s) - 4 * len(parts[-1])
-                owners.append(unpack(s[:index])[unpack(s[index:], 4)])
-        ties.append(_star(np.concatenate(parts), np.concatenate(owners))[2:])
-        return pa.table({c: np.concatenate(x).view(np.int64) for c, x in zip("ab", zip(*ties, strict=True), strict=True)})
-
-    return docs.select("text").mapInArrow(spread, schema).groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
-
-
-def _star(part: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One owner, the smallest, for every part, in order of parts; and its distinct ties to the others."""
-    order = np.lexsort((owner, part))
-    part, owner = part[order], owner[order]
-    first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
-    low = np.repeat(owner[first], np.diff(np.append(first, len(part))))
-    other = owner != low
-    low, other = low[other], owner[other]
-    once = np.unique(scramble(low ^ scramble(other)), return_index=True)[1]
-    return part[first], owner[first], low[once], other[once]
+        found = []
+        for row in table.to_pylist():
+            index = unpack(row["index"], 4)
+            found.append((np.cumsum(unpack(row["parts"]), dtype=np.uint64), unpack(row["owners"])[index], unpack(row["common"], 4)[index]))
+        part, owner, common = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((owner, part))
+        part, owner, common = part[order], owner[order], common[order]
+        once = np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))
+        part, owner, common = part[once], owner[once], common[once]
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        sets = np.repeat(np.diff(np.append(first, len(part))), np.diff(np.append(first, len(part))))
+        shared = sets > 1
+        return pa.table({"part": part[shared].view(np.int64), "owner": owner[shared].view(np.int64), "common": common[shared].view(np.int64), "sets": sets[shared]})
+
+    shared = (docs.select("text").mapInArrow(spread, "bucket int, parts binary, owners binary, common binary, index binary")
+              .groupBy("bucket").applyInArrow(meet, "part long, owner long, common long, sets long"))
+    rank = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("sets"), "part"))
+    rarer = cut_lineage(shared.withColumn("rank", rank).where("rank >= common").select("part", F.expr("owner & ~1L").alias("b")))
+    return rarer.join(rarer.groupBy("part").agg(F.min("b").alias("a")), "part").where("a != b").select("a", "b").distinct()
 
 
 def _links(table: pa.Table, n: int, ratio: Fraction) -> pa.Table:
@@ -202,7 +202,7 @@ def similar_sets(sets: list[np.ndarray], ratio: Fraction) -> np.ndarray:
     need = float(ratio / (1 + ratio))
     slack = np.fromiter(map(len, held), np.int64, len(held)) - need * sizes  # most overlap less what the set itself asks for
     group = np.arange(len(sets))
-    width = max(1, 64_000_000 // max(1, len(grams) - alone))
+    width = max(1, 32_000_000 // max(1, len(grams) - alone))
     for at in range(0, len(held), width):
         walkers = np.arange(at, min(at + width, len(held)))
         has = np.zeros((len(grams) - alone, len(walkers)), bool)

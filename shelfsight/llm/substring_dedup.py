@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from shelfsight.llm.keys import bucket_count, extended, pack, unpack, window_keys, without, word_keys, words
 
-BLOCK = 3_000_000  # windows that a task handles at a time
+BLOCK = 1_500_000  # windows that a task handles at a time
 PLACES = "bucket int, keys binary, texts binary, sizes binary, starts binary"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
