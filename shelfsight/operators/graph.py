@@ -51,7 +51,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
              tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
     """Stationary PageRank (sums to 1); dangling nodes spread rank evenly."""
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
+    e = cut_lineage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     nodes = cut_lineage(nodes)
     n = nodes.count()
@@ -71,5 +71,5 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         delta = new.alias("a").join(ranks.alias("b"), "node").agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
         ranks = new
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")

@@ -44,19 +44,14 @@ def append_run(df: DataFrame, path: str, run_id: str, load_ts: _dt.datetime) ->
        .write.mode("append").parquet(path))
 
 
-def export_single_csv(df: DataFrame, path: str, max_rows: int = 5_000_000) -> int:
-    """One CSV file with a header, for people and file drops.
+def export_single_csv(df: DataFrame, path: str) -> None:
+    """One CSV file with a header, for people and file drops; one task streams all rows into it.
 
-    Reports only: the row count is checked first because one file means one
-    writing task. Void-typed columns become strings so the CSV has a type.
+    Void-typed columns become strings so the CSV has a type.
     """
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"report has {n} rows, more than the single-file limit {max_rows}")
     cols = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, T.NullType) else F.col(f.name)
             for f in df.schema.fields]
     df.select(*cols).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return n
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -130,7 +125,9 @@ class VersionedTable:
     def commit(self, df: DataFrame, op: str = "write", partition_by: list[str] | None = None,
                sort_by: list[str] | None = None, high_water_mark=None) -> int:
         """Write ``df`` as the next version, then publish it with one manifest row
-        (which also stores the optional high-water mark, atomically with the data)."""
+        (which also stores the high-water mark, atomically with the data; without a
+        new one the last mark stays in force)."""
+        high_water_mark = high_water_mark or self.high_water_mark()
         v = self._next_version()
         path = f"{self.root}/v={v:06d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df

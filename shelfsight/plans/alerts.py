@@ -193,21 +193,21 @@ def daily_alert_publish(spark: SparkSession, data_dir: str, day=None, version: s
                         out_dir: str | None = None) -> DataFrame:
     """Compute, cap, number and publish one day's alerts.
 
-    Writes the alert table partitioned by sales_dt and alert_type (a rerun for
-    the same date replaces that date's partitions), one CSV report with a
+    Writes the alert table partitioned by sales_dt (a rerun for the same date
+    replaces all alerts of that date, also when fewer or none are left), one CSV report with a
     header, and logs the row count per alert type.
     """
     t = Tables(spark, data_dir)
     current = current_pos(t.pos_daily, t.store_master)
     day = day or max_sales_date(current)
     alerts = publish_frame(current, t.item_master, t.alert_caps, t.store_master, day, version)
-    table = table_path(spark, "alerts", out_dir)
-    write_partitioned(alerts, table, ["sales_dt", "alert_type"], cluster_by=SERIES)
+    table = table_path(spark, "alerts", out_dir, data_dir)
+    alerts.drop("sales_dt").write.mode("overwrite").parquet(f"{table}/sales_dt={day:%Y-%m-%d}")
     published = spark.read.schema(alerts.schema).parquet(table).where(F.col("sales_dt") == F.lit(day))
     published = published.select("alert_id", "alert_type", "organization_unit_num", "store_name",
                                   "retailer_item_id", "sales_dt", "lost_sales_amt", "on_hand_inventory_qty")
-    report = table_path(spark, f"alert_reports/{day:%Y%m%d}", out_dir)
-    export_single_csv(published.orderBy("alert_id"), report)
+    report = table_path(spark, f"alert_reports/{day:%Y%m%d}", out_dir, data_dir)
+    export_single_csv(published.orderBy(F.length("alert_id"), "alert_id"), report)
     for r in published.groupBy("alert_type").count().collect():
         log.info("alerts published on %s: %s = %d", day, r["alert_type"], r["count"])
     return published

@@ -23,7 +23,7 @@ from shelfsight.functions.dates import day_number
 from shelfsight.operators.series import days_range
 from shelfsight.operators.tables import read_or_empty, write_partitioned
 from shelfsight.plans.common import CURRENT_POS_SQL, SERIES, SERIES_DAY, Tables, current_pos, unit_price_of_row
-from shelfsight.session import table_path
+from shelfsight.session import cut_lineage, table_path
 
 MONEY = "decimal(15,2)"
 WEEKS = 12
@@ -101,13 +101,14 @@ def loess_baseline_load(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     t = Tables(spark, data_dir)
     current = current_pos(t.pos_daily)
-    target = table_path(spark, "loess_baseline", out_dir)
-    audit_path = table_path(spark, "loess_baseline_audit", out_dir)
+    target = table_path(spark, "loess_baseline", out_dir, data_dir)
+    audit_path = table_path(spark, "loess_baseline_audit", out_dir, data_dir)
     audit = read_or_empty(spark, audit_path, spark.createDataFrame([], _AUDIT_SCHEMA).schema)
     mark = audit.agg(F.max("high_water_mark")).first()[0]
     existing = read_or_empty(spark, target, spark.createDataFrame([], BASELINE_SCHEMA).schema)
     existing = existing.select("sales_dt").distinct()
-    dates = _target_dates_to_refresh(current, existing, mark)
+    # Saved first: the list reads partitions of the target that this run replaces.
+    dates = cut_lineage(_target_dates_to_refresh(current, existing, mark))
     lo = dates.agg(F.min("sales_dt")).first()[0]
     new_mark = current.agg(F.max("load_ts")).first()[0]
     rows = n_dates = 0
@@ -131,7 +132,7 @@ def lost_sales_value(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Lost sales value per current row with a baseline, written partitioned by sales_dt."""
     t = Tables(spark, data_dir)
     out = lost_sales_frame(current_pos(t.pos_daily))
-    path = table_path(spark, "lost_sales_value", out_dir)
+    path = table_path(spark, "lost_sales_value", out_dir, data_dir)
     write_partitioned(out, path, ["sales_dt"], cluster_by=SERIES)
     return spark.read.schema(out.schema).parquet(path).select(*SERIES_DAY, "lost_sales_amt")
 

@@ -75,7 +75,7 @@ def calendar_dim(spark: SparkSession, data_dir: str, start: str = "2021-01-03",
     """Country-day calendar, written partitioned by country_code."""
     cal = calendar_frame(Tables(spark, data_dir).holiday_calendar, _dt.date.fromisoformat(start),
                          _dt.date.fromisoformat(end))
-    path = table_path(spark, "calendar", out_dir)
+    path = table_path(spark, "calendar", out_dir, data_dir)
     write_partitioned(cal, path, ["country_code"], cluster_by=["cal_date"])
     cols = ["country_code", "cal_date", "day_of_week", "day_of_month", "week_of_year", "month", "year",
             "days_to_holiday", "is_holiday", "holiday_window"]

@@ -79,7 +79,7 @@ def cost_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Monthly cost by client tag, job tag and sku; report written partitioned by month."""
     t = Tables(spark, data_dir)
     report = attribution_frame(t.usage_records, t.sku_prices)
-    path = table_path(spark, "cost_attribution", out_dir)
+    path = table_path(spark, "cost_attribution", out_dir, data_dir)
     write_partitioned(report, path, ["month"], cluster_by=["client", "job", "sku"])
     return spark.read.schema(report.schema).parquet(path).select("month", "client", "job", "sku", "n_records", "n_days", "quantity", "cost",
                                            "unpriced_quantity", "avg_price")

@@ -108,7 +108,7 @@ def _feature_inputs(spark: SparkSession, data_dir: str, all_lags: bool = False)
 def forecast_feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table and write it partitioned by sales_dt."""
     feats = _feature_inputs(spark, data_dir)
-    path = table_path(spark, "forecast_features", out_dir)
+    path = table_path(spark, "forecast_features", out_dir, data_dir)
     write_partitioned(feats, path, ["sales_dt"], cluster_by=SERIES)
     return spark.read.schema(feats.schema).parquet(path).select(*feats.columns)
 

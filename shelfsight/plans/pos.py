@@ -25,9 +25,9 @@ def pos_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     t = Tables(spark, data_dir)
     checked = validate_pos(t.pos_daily, t.store_master)
     quarantine = checked.where(F.col("reject_reason").isNotNull())
-    write_partitioned(quarantine, table_path(spark, "pos_quarantine", out_dir), ["sales_dt"], cluster_by=SERIES)
+    write_partitioned(quarantine, table_path(spark, "pos_quarantine", out_dir, data_dir), ["sales_dt"], cluster_by=SERIES)
     clean = current_pos(t.pos_daily, t.store_master).select(*CLEAN_COLUMNS)
-    path = table_path(spark, "pos_clean", out_dir)
+    path = table_path(spark, "pos_clean", out_dir, data_dir)
     write_partitioned(clean, path, ["sales_dt"], cluster_by=SERIES)
     return spark.read.schema(clean.schema).parquet(path).select(*CLEAN_COLUMNS)
 
@@ -71,7 +71,7 @@ def pos_incremental_load(spark: SparkSession, data_dir: str, cuts: list | None =
     if cuts is None:
         lo, hi = raw.agg(F.min("load_ts"), F.max("load_ts")).first()
         cuts = [lo + (hi - lo) / 3, lo + 2 * (hi - lo) / 3, hi]
-    table = VersionedTable(spark, table_path(spark, f"pos_clean_incremental/{_dt.datetime.now():%Y%m%d%H%M%S%f}", out_dir))
+    table = VersionedTable(spark, table_path(spark, f"pos_clean_incremental/{_dt.datetime.now():%Y%m%d%H%M%S%f}", out_dir, data_dir))
     for cut in cuts:
         incremental_load(spark, raw, t.store_master, table, cut)
     return table.read().select(*CLEAN_COLUMNS)

@@ -55,7 +55,7 @@ def similar_stores(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str
     """Per item, the k stores with the most alike weekly sales (cosine), self included;
     written as a table partitioned by item."""
     sim = similar_frame(weekly_pivot_frame(current_pos(Tables(spark, data_dir).pos_daily)), k)
-    path = table_path(spark, "similar_stores", out_dir)
+    path = table_path(spark, "similar_stores", out_dir, data_dir)
     write_partitioned(sim, path, ["retailer_item_id"], cluster_by=["test_organization_unit_num"])
     return spark.read.schema(sim.schema).parquet(path).select("retailer_item_id", "test_organization_unit_num", "organization_unit_num",
                                            "distance", "neighbour_rank")

@@ -49,13 +49,13 @@ def visit_responses_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     table of unmatched answers with counts."""
     t = Tables(spark, data_dir)
     std = standardise_responses(t.visit_responses, t.response_mapping, t.store_master)
-    path = table_path(spark, "responses_standardised", out_dir)
+    path = table_path(spark, "responses_standardised", out_dir, data_dir)
     out = std.select(*STANDARD_COLUMNS)
     write_partitioned(out, path, ["call_date"], cluster_by=["organization_unit_num", "response_id"])
     unmatched = (std.where(F.col("mapping_id").isNull())
                  .groupBy(F.coalesce(norm_text("answer"), F.lit("<null>")).alias("answer"))
                  .agg(F.count(F.lit(1)).alias("n_responses")))
-    unmatched.coalesce(1).write.mode("overwrite").parquet(table_path(spark, "responses_unmatched", out_dir))
+    unmatched.coalesce(1).write.mode("overwrite").parquet(table_path(spark, "responses_unmatched", out_dir, data_dir))
     return spark.read.schema(out.schema).parquet(path).select(*STANDARD_COLUMNS)
 
 

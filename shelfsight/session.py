@@ -8,6 +8,7 @@ shared file system.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,14 +58,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def work_root(spark: SparkSession) -> str:
-    """Root for tables written by jobs when the caller gives no output folder."""
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/shelfsight-tables"
+def work_root(spark: SparkSession, data_dir: str | None = None) -> str:
+    """Root for tables written by jobs when the caller gives no output folder.
+
+    Each data folder has its own, so tables of two data sets never mix. Under a
+    configured ``spark.checkpoint.dir`` it stays the same from session to session.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    root = base.rstrip("/") + "/shelfsight-tables"
+    return f"{root}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}" if data_dir else root
 
 
-def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+def table_path(spark: SparkSession, name: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
     """Location of a job's output table ``name`` (``out_dir`` wins when given)."""
-    base = out_dir if out_dir else work_root(spark)
+    base = out_dir if out_dir else work_root(spark, data_dir)
     return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
 
 
