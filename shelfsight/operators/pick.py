@@ -1,8 +1,8 @@
 """One row per key by an explicit ordering, as a hash aggregate.
 
-``groupBy(keys).agg(min_by(row, order))`` keeps partial (map-side)
-aggregation, so repeated deliveries collapse before the shuffle, and a key's
-group never has to be sorted as a whole the way a ``row_number`` window does.
+Every column is an aggregate of its own (``min_by(column, order)``), so columns
+that a job does not use drop out of the plan down to the scan. Spark combines
+rows of a key before the shuffle unless the input is already partitioned by it.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ def pick_one(df: DataFrame, keys: list[str], order: list[Column], counts: dict[s
     """
     counts = counts or {}
     others = [c for c in df.columns if c not in keys and c not in counts]
-    aggs = [F.min_by(F.struct(*others), F.struct(*order)).alias("_row")]
-    aggs += [expr.alias(name) for name, expr in counts.items()]
-    picked = df.groupBy(*keys).agg(*aggs)
-    return picked.select(*keys, "_row.*", *counts.keys())
+    first = F.struct(*order)
+    aggs = [F.min_by(c, first).alias(c) for c in others] + [expr.alias(name) for name, expr in counts.items()]
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def desc_nulls_last(c: Column) -> list[Column]:

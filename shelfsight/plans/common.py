@@ -65,8 +65,9 @@ def current_pos(pos_raw: DataFrame, stores: DataFrame | None = None) -> DataFram
 
     The rows are hash-partitioned by series (store, item) before the
     de-duplication, so the aggregate and every later per-series window share
-    that one shuffle. A series holds one row per day, so partitions stay
-    bounded even when one item is sold everywhere.
+    that one shuffle. Few rows are delivered twice, so combining them before the
+    shuffle would save little and cost a second sort. A series holds one row per
+    day and delivery, so partitions stay bounded even when one item is sold everywhere.
     """
     good = validate_pos(pos_raw, stores).where(F.col("reject_reason").isNull()).drop("reject_reason")
     good = good.repartition(*SERIES)

@@ -23,7 +23,7 @@ _MAPPED = ["standard_response_cd", "intervention_rank", "intervention_group", "i
 def current_responses(raw: DataFrame) -> DataFrame:
     """Latest delivery per response_id (rows equal in id and received_ts are copies)."""
     order = [-F.unix_micros(F.col("received_ts").cast("timestamp")), F.col("answer").isNull(), F.col("answer")]
-    return pick_one(raw.repartition("response_id"), ["response_id"], order)
+    return pick_one(raw, ["response_id"], order)
 
 
 def standardise_responses(raw: DataFrame, mapping: DataFrame, stores: DataFrame) -> DataFrame:
