@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.keys import canonical_item_id
+from shelfsight.functions.stats import poisson_cdf
 from shelfsight.operators.ordering import global_row_number
 from shelfsight.operators.rules import most_specific_rule
 from shelfsight.operators.series import days_range
@@ -134,20 +135,43 @@ def caps_filter_frame(alerts: DataFrame, items: DataFrame, caps: DataFrame) -> D
     return df.select(*ALERT_COLUMNS, "cap_id", "on_hand_inventory_qty")
 
 
+def published_rows(feed: DataFrame, items: DataFrame, caps: DataFrame) -> DataFrame:
+    """Alerts within their caps and excess stock, over every day of ``feed``."""
+    cleanup = inventory_cleanup_frame(feed, all_days=True).select(
+        *SERIES_DAY, "alert_type", F.lit(4).alias("priority"), F.lit(None).cast(MONEY).alias("lost_sales_amt"), "on_hand_inventory_qty")
+    return caps_filter_frame(combined_alerts(feed), items, caps).select(*cleanup.columns).unionByName(cleanup)
+
+
+def confidence_tier_frame(current: DataFrame, max_alerts: int = 5) -> DataFrame:
+    """Sales shortfalls per store and day, the least likely tier first and the most valuable first within it.
+
+    The chance of a shortfall is that of selling so little at the baseline's rate:
+    Poisson on days with sales, else of a run of days without any.
+    """
+    days = Window.partitionBy(*SERIES).orderBy("sales_dt")
+    df = with_lost_sales(with_baseline(current)).withColumn("n", F.row_number().over(days))
+    sold = F.col("pos_item_qty") > 0
+    last_sold = F.max(F.when(sold, F.col("n"))).over(days.rowsBetween(Window.unboundedPreceding, 0))
+    df = df.withColumn("empty_days", F.col("n") - F.coalesce(last_sold, F.lit(0))).where("baseline_qty > 0 and lost_sales_amt > 0")
+    rate = F.col("baseline_qty").cast("double")
+    df = df.withColumn("prob", F.when(sold, poisson_cdf("pos_item_qty", rate)).otherwise(F.exp(-rate * F.col("empty_days"))))
+    tier = F.lit(0.0)
+    for level, chance in ((0.75, 0.25), (0.85, 0.15), (0.9, 0.1), (0.95, 0.05)):
+        tier = F.when(F.col("prob") <= chance, level).otherwise(tier)
+    order = Window.partitionBy("organization_unit_num", "sales_dt").orderBy(F.desc("confidence"), F.desc("lost_sales_amt"), "retailer_item_id")
+    ranked = df.withColumn("confidence", tier).withColumn("alert_rank", F.row_number().over(order)).where(F.col("alert_rank") <= max_alerts)
+    return ranked.select(*SERIES_DAY, "prob", "confidence", "lost_sales_amt", "alert_rank")
+
+
 def publish_frame(current: DataFrame, items: DataFrame, caps: DataFrame, stores: DataFrame,
                   day=None, version: str = "v1") -> DataFrame:
     """Numbered alerts of one day (or of every day when ``day`` is None)."""
     feed = current
     if day is not None:
         feed = current.where(F.col("sales_dt").between(F.lit(day - _dt.timedelta(days=21 + 7 * WEEKS)), F.lit(day)))
-    capped = caps_filter_frame(combined_alerts(feed), items, caps)
-    cleanup = inventory_cleanup_frame(feed, all_days=True)
+    rows = published_rows(feed, items, caps)
     if day is not None:
-        capped = capped.where(F.col("sales_dt") == F.lit(day))
-        cleanup = cleanup.where(F.col("sales_dt") == F.lit(day))
-    cleanup = cleanup.select(*SERIES_DAY, "alert_type", F.lit(4).alias("priority"),
-                             F.lit(None).cast(MONEY).alias("lost_sales_amt"), "on_hand_inventory_qty")
-    rows = capped.select(*cleanup.columns).unionByName(cleanup)
+        rows = rows.where(F.col("sales_dt") == F.lit(day))
     order = [F.col("priority"), F.col("lost_sales_amt").isNull(), -F.col("lost_sales_amt"),
              F.col("organization_unit_num"), F.col("retailer_item_id")]
     numbered = global_row_number(rows, order, "n", group_cols=["sales_dt"])
@@ -189,6 +213,11 @@ def alert_caps_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*ALERT_COLUMNS, "cap_id")
 
 
+def confidence_tier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return confidence_tier_frame(current_pos(t.pos_daily, t.store_master))
+
+
 def daily_alert_publish(spark: SparkSession, data_dir: str, day=None, version: str = "v1",
                         out_dir: str | None = None) -> DataFrame:
     """Compute, cap, number and publish one day's alerts.

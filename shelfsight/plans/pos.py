@@ -4,8 +4,9 @@ eligibility, key spellings and feed checks."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.keys import canonical_item_id, nan_to_null, padded_id, strip_space
@@ -125,13 +126,38 @@ def series_eligibility(spark: SparkSession, data_dir: str, min_days: int = 42, r
 def approved_item_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows of approved catalog items; everything when nothing is approved."""
     t = Tables(spark, data_dir)
-    cur = current_pos(t.pos_daily)
-    approved = t.item_master.where(F.col("approved")).select(canonical_item_id("retailer_item_id").alias("retailer_item_id"))
+    return approved_frame(current_pos(t.pos_daily), t.item_master)
+
+
+def approved_frame(cur: DataFrame, items: DataFrame) -> DataFrame:
+    approved = items.where(F.col("approved")).select(canonical_item_id("retailer_item_id").alias("retailer_item_id"))
     if approved.limit(1).count() > 0:
         cur = cur.join(approved.distinct(), "retailer_item_id", "left_semi")
     return cur.select(*SERIES_DAY, "pos_item_qty", "pos_amt")
 
 
+BLACKOUTS = ((_dt.date(2021, 3, 1), _dt.date(2021, 3, 31)),)
+
+
+def blackout_training_history(spark: SparkSession, data_dir: str, blackouts: Sequence[tuple[_dt.date, _dt.date]] = BLACKOUTS,
+                              out_dir: str | None = None) -> DataFrame:
+    """Sales history for model training without abnormal periods; writes the training history table."""
+    t = Tables(spark, data_dir)
+    out = training_history_frame(approved_frame(current_pos(t.pos_daily, t.store_master), t.item_master), blackouts)
+    path = table_path(spark, "training_history", out_dir, data_dir)
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
+def training_history_frame(sales: DataFrame, blackouts: Sequence[tuple[_dt.date, _dt.date]], min_days: int = 84) -> DataFrame:
+    """Rows outside all ``blackouts`` (both ends included) of series with ``min_days`` selling days left; unknown and negative figures become 0."""
+    for first, last in blackouts:
+        sales = sales.where(~F.col("sales_dt").between(F.lit(first), F.lit(last)))
+    clean = sales.withColumns({c: F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast(sales.schema[c].dataType) for c in ("pos_item_qty", "pos_amt")})
+    selling = F.count_if(F.col("pos_item_qty") > 0).over(Window.partitionBy(*SERIES))
+    return clean.withColumn("selling_days", selling).where(F.col("selling_days") >= min_days).select(*SERIES_DAY, "pos_item_qty", "pos_amt")
+
+
 def item_key_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw item id spelling in sales and visits mapped to its catalog id."""
     t = Tables(spark, data_dir)
