@@ -44,7 +44,6 @@ def last_known(c: Column, keys: list[str], rows_back: int | None = None, date_co
 
 
 def next_known(c: Column, keys: list[str], date_col: str = "sales_dt", include_current: bool = True) -> Column:
-    """Earliest non-null value at or after the row."""
-    w = Window.partitionBy(*keys).orderBy(date_col)
-    start = Window.currentRow if include_current else 1
-    return F.first(c, ignorenulls=True).over(w.rowsBetween(start, Window.unboundedFollowing))
+    """Earliest non-null value at or after the row; runs back from the last date, so that each row is looked at once."""
+    w = Window.partitionBy(*keys).orderBy(F.desc(date_col))
+    return F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1))

@@ -30,9 +30,8 @@ def nearest_fill_frame(grid: DataFrame, col: str = "on_hand_inventory_qty") -> D
     known = nan_to_null(col)
     df = grid.withColumn("_k", known).withColumn("_kd", F.when(F.col("_k").isNotNull(), F.col("sales_dt")))
     before = Window.partitionBy(*SERIES).orderBy("sales_dt").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*SERIES).orderBy("sales_dt").rowsBetween(1, Window.unboundedFollowing)
     df = df.withColumn("_pv", F.last("_k", True).over(before)).withColumn("_pd", F.last("_kd", True).over(before))
-    df = df.withColumn("_nv", F.first("_k", True).over(after)).withColumn("_nd", F.first("_kd", True).over(after))
+    df = df.withColumn("_nv", next_known(F.col("_k"), SERIES, include_current=False)).withColumn("_nd", next_known(F.col("_kd"), SERIES, include_current=False))
     db, da = F.datediff("sales_dt", "_pd"), F.datediff("_nd", "sales_dt")
     src = (F.when(F.col("_k").isNotNull(), "own")
            .when(F.col("_pd").isNotNull() & (F.col("_nd").isNull() | (db <= da)), "before")

@@ -17,7 +17,7 @@ from shelfsight.operators.knn import exact_knn
 from shelfsight.operators.series import days_range
 from shelfsight.operators.tables import write_partitioned
 from shelfsight.plans.baseline import with_lost_sales, with_baseline
-from shelfsight.plans.common import HOT_ITEM, SERIES, Tables, current_pos
+from shelfsight.plans.common import HOT_ITEM, SERIES, SERIES_DAY, Tables, current_pos
 from shelfsight.session import table_path
 
 WEEK0 = _dt.date(2021, 1, 3)
@@ -160,12 +160,9 @@ def peer_store_alerts(spark: SparkSession, data_dir: str, k: int = 10, min_prob:
     base = base.withColumn("mean28", F.avg(F.coalesce("pos_item_qty", F.lit(0.0))).over(w28))
     last = base.groupBy(*SERIES).agg(F.max("sales_dt").alias("sales_dt"))
     obs = base.join(last, [*SERIES, "sales_dt"])
-    peers = sim.join(base.select(F.col("organization_unit_num"), "retailer_item_id", "sales_dt",
-                                 F.col("pos_item_qty").alias("peer_qty"), F.col("mean28").alias("peer_mean")),
-                     ["organization_unit_num", "retailer_item_id"])
-    peers = peers.join(obs.select(F.col("organization_unit_num").alias("test_organization_unit_num"),
-                                  "retailer_item_id", "sales_dt"),
-                       ["test_organization_unit_num", "retailer_item_id", "sales_dt"])
+    peers = sim.join(last.withColumnRenamed("organization_unit_num", "test_organization_unit_num"),
+                     ["test_organization_unit_num", "retailer_item_id"])
+    peers = peers.join(base.select(*SERIES_DAY, F.col("pos_item_qty").alias("peer_qty"), F.col("mean28").alias("peer_mean")), SERIES_DAY)
     ratio = peers.groupBy("test_organization_unit_num", "retailer_item_id").agg(
         F.try_divide(F.sum(F.coalesce("peer_qty", F.lit(0.0))), F.sum("peer_mean")).alias("peer_ratio"))
     o = obs.join(ratio.withColumnRenamed("test_organization_unit_num", "organization_unit_num"), SERIES, "left")

@@ -8,7 +8,7 @@ import statistics
 
 import pytest
 
-from shelfsight.plans import alerts, error_measures, forecast, pos, responses, signals
+from shelfsight.plans import alerts, error_measures, forecast, pos, responses, signals, text
 
 DAY = dt.date(2023, 1, 2)  # a Monday
 SALES = "organization_unit_num long, retailer_item_id string, sales_dt date, pos_item_qty double, baseline_qty decimal(15,2)"
@@ -107,3 +107,9 @@ def test_recent_days_are_apart_from_training_days(spark):
     recent, earlier = forecast.recent_and_earlier(sales(spark, PAIRS, PAIRS[:3]).drop("baseline_qty"), 2)
     assert recent.count() == 4 and earlier.count() == 6
     assert recent.intersect(earlier).count() == 0
+
+
+def test_chunks_overlap_and_cover_the_text(spark):
+    docs = spark.createDataFrame([(1, " ".join(map(str, range(11)))), (2, "a b"), (3, " "), (4, None), (5, " ".join(map(str, range(5))))], "doc_id long, text string")
+    got = sorted((r.doc_id, r.chunk_no, r.n_words, r.chunk_text) for r in text.chunk_frame(docs, size=5, overlap=2).collect())
+    assert got == [(1, 0, 5, "0 1 2 3 4"), (1, 1, 5, "3 4 5 6 7"), (1, 2, 5, "6 7 8 9 10"), (2, 0, 2, "a b"), (5, 0, 5, "0 1 2 3 4")]
