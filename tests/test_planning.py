@@ -113,3 +113,12 @@ def test_chunks_overlap_and_cover_the_text(spark):
     docs = spark.createDataFrame([(1, " ".join(map(str, range(11)))), (2, "a b"), (3, " "), (4, None), (5, " ".join(map(str, range(5))))], "doc_id long, text string")
     got = sorted((r.doc_id, r.chunk_no, r.n_words, r.chunk_text) for r in text.chunk_frame(docs, size=5, overlap=2).collect())
     assert got == [(1, 0, 5, "0 1 2 3 4"), (1, 1, 5, "3 4 5 6 7"), (1, 2, 5, "6 7 8 9 10"), (2, 0, 2, "a b"), (5, 0, 5, "0 1 2 3 4")]
+
+
+def test_items_count_once_per_campaign(spark):
+    campaigns = spark.createDataFrame([("one", " 11, 12,,11"), ("two", "12"), ("none", "99")], "campaign string, codes string")
+    items = spark.createDataFrame([("00a", ["11", " 12 "]), ("b", ["13"])], "retailer_item_id string, upc_codes array<string>")
+    rows = spark.createDataFrame([("a", DAY, 2.0), ("a", DAY + dt.timedelta(5), None), ("a", DAY + dt.timedelta(6), 4.0), ("b", DAY, 9.0)], "retailer_item_id string, sales_dt date, pos_item_qty double")
+    got = signals.campaign_frame(rows.selectExpr("*", "cast(pos_item_qty as decimal(15,2)) pos_amt"), items, campaigns).collect()
+    weeks = (dt.date(2023, 1, 1), 1, 2.0, 2), (dt.date(2023, 1, 8), 1, 4.0, 4)
+    assert sorted(map(tuple, got)) == [(name, *week) for name in ("one", "two") for week in weeks]
