@@ -24,9 +24,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 % common 5-word shingles, keeps the one with the smallest id."""
-    first = jaccard_join.similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Of documents linked by 80 % common 5-word shingles, keeps the one with the smallest id.
+
+    Rows of equal id and text count as one document, of which one row stays. Documents
+    without an id come last: one is kept if no other document of its group has an id.
+    """
+    named = docs.withColumn("copy", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key")))
+    first = jaccard_join.similar_groups(named, key="copy").where("copy = component_id").select("copy")
+    return named.dropDuplicates(["copy"]).join(first, "copy", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, key: st
     Texts are linked when their sets of ``n`` consecutive words, A-Z lower-cased,
     reach ``similarity``; component_id is the smallest key that links lead to. A
     text of fewer words is one n-gram as a whole. Null texts and texts without
-    words have no n-grams and stand alone. Keys are unique; a row whose key is null
-    can't name a group, but joins that of an equal set.
+    words have no n-grams and stand alone. A key has one text, on however many rows;
+    a row whose key is null can't name a group, but joins that of an equal set.
     """
     ratio = Fraction(similarity).limit_denominator(1000)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

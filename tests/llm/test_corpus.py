@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from shelfsight.llm import bpe, chat, decontamination, fingerprints, jaccard_join, quality, sharding, substring_dedup, token_counts, url_filter
 
 DRAW = random.Random(5)
@@ -81,6 +82,18 @@ def test_groups_match_all_pairs(docs, n, tenths):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up documents: rows that came twice, rows without an id, and near copies of both."""
+    a, b, c, d, e, f = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcdef")
+    rows = [(1, a), (1, a), (2, b), (3, b + " more"), (3, b + " more"), (None, b), (None, c), (None, c), (None, d), (None, d + " more"), (4, e), (4, f), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars int").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").checkpoint()
+    got = collections.Counter((r.doc_id, (r.text or "-")[0]) for r in kept.collect())
+    assert got == collections.Counter([(1, "a"), (2, "b"), (None, "c"), (None, "d"), (4, "e"), (4, "f"), (5, "-")])
+    left = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    assert left.count() == 7
+
+
 def test_benchmark_windows_match_a_scan(spark, docs):
     long = next(t for t in TEXTS if t and len(t.split()) > 60)
     items = [(1, " ".join(long.split()[10:40]).upper()), (2, "One"), (3, None), (4, "..."), (5, "same same"), (5, "same same"), (None, "a, B")]
