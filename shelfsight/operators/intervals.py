@@ -17,7 +17,8 @@ def as_of_lookup(facts: DataFrame, ranges: DataFrame, key: str, t_col: str, star
                  value_cols: list[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach ``value_cols`` of the range with ``start <= t < end`` (null end = open).
 
-    When several ranges match, the one with the latest start wins. Small range
+    When several ranges match, the one with the latest start wins, of equal
+    starts the one with the greatest end (open ends last), then the greatest values. Small range
     tables (checked) are grouped into one array per key and broadcast: each fact
     row then picks its range with array functions, with no shuffle of the facts.
     Larger range tables are first cut into disjoint pieces per key (work on the
@@ -70,5 +71,5 @@ def _segments(ranges: DataFrame, key: str, start: str, end: str, value_cols: lis
     rr = r.select(F.col(key).alias("_rk"), F.col(start).alias("_rs"), F.col(end).alias("_re"), *value_cols)
     cover = (pieces["_k"] == rr["_rk"]) & (rr["_rs"] <= pieces["_s"]) & (rr["_re"].isNull() | (pieces["_s"] < rr["_re"]))
     best = pieces.join(rr, cover).groupBy("_k", "_s", "_e").agg(
-        F.max_by(F.struct(*value_cols), F.col("_rs")).alias("_v"))
+        F.max(F.struct("_rs", "_re", *value_cols)).alias("_v"))
     return best.select("_k", "_s", "_e", *[F.col("_v")[v].alias(v) for v in value_cols])

@@ -219,6 +219,17 @@ def test_as_of_lookup_both_paths(spark, limit):
     assert got.count() == facts.count()
 
 
+@pytest.mark.parametrize("limit", [100, 0])
+def test_as_of_lookup_settles_equal_starts(spark, limit):
+    t = dt.datetime
+    ends = [(t(2021, 3, 1), 1.0), (t(2021, 4, 1), 2.0), (t(2021, 4, 1), 3.0), (t(2021, 2, 1), 9.0), (None, 5.0)]
+    facts = spark.createDataFrame([(1, "a", t(2021, 1, 5)), (2, "a", t(2021, 3, 5)), (3, "a", t(2021, 5, 5))], "id long, sku string, ts timestamp")
+    for order in (ends, ends[::-1]):
+        ranges = spark.createDataFrame([("a", t(2021, 1, 1), *x) for x in order], "sku string, s timestamp, e timestamp, price double").coalesce(1)
+        got = as_of_lookup(facts, ranges, "sku", "ts", "s", "e", ["price"], max_broadcast_rows=limit)
+        assert {r.id: r.price for r in got.collect()} == {1: 3.0, 2: 3.0, 3: 5.0}
+
+
 def test_densify_and_gap_fills(spark):
     d = dt.date
     rows = [("s1", d(2021, 1, 1), 5.0), ("s1", d(2021, 1, 4), None), ("s1", d(2021, 1, 6), 7.0), ("s2", d(2021, 1, 3), 1.0)]
