@@ -8,8 +8,11 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from shelfsight.operators.clusters import fit_settled
 from shelfsight.operators.graph import connected_components, pagerank
 from shelfsight.operators.intervals import as_of_lookup
 from shelfsight.operators.knn import exact_knn
@@ -230,6 +233,15 @@ def test_as_of_lookup_settles_equal_starts(spark, limit):
         assert {r.id: r.price for r in got.collect()} == {1: 3.0, 2: 3.0, 3: 5.0}
 
 
+def test_clusters_settle_beyond_the_first_limit(spark):
+    rows = spark.createDataFrame([(Vectors.dense(float(i * i % 997), float(i * 7 % 101)),) for i in range(600)], ["features"]).coalesce(1).cache()
+    short = KMeans(k=6, seed=1, maxIter=1, tol=0.0)
+    long = KMeans(k=6, seed=1, maxIter=500, tol=0.0).fit(rows)
+    assert 1 < long.summary.numIter < 500
+    assert fit_settled(short, rows).summary.trainingCost == pytest.approx(long.summary.trainingCost)
+    assert short.fit(rows).summary.trainingCost > long.summary.trainingCost * 1.0001
+
+
 def test_densify_and_gap_fills(spark):
     d = dt.date
     rows = [("s1", d(2021, 1, 1), 5.0), ("s1", d(2021, 1, 4), None), ("s1", d(2021, 1, 6), 7.0), ("s2", d(2021, 1, 3), 1.0)]
