@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from shelfsight.operators.graph import connected_components
 from shelfsight.operators.knn import exact_knn
 from shelfsight.operators.tables import VersionedTable
-from shelfsight.plans import baseline
+from shelfsight.plans import baseline, forecast
 from shelfsight.session import table_path
 
 
@@ -26,6 +27,17 @@ def test_baseline_load_takes_newer_loads(spark, tiny_dir, tmp_path):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, fresh.collect()), key=str)
 
 
+def test_items_that_came_after_the_first_training_are_forecast(spark, tiny_dir, tmp_path):
+    for name in ("store_master", "pay_cycle", "holiday_calendar"):
+        os.symlink(f"{tiny_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    feed = spark.read.parquet(f"{tiny_dir}/pos_daily.parquet").where("sales_dt >= '2023-09-01'")
+    items = [r[0] for r in feed.groupBy("retailer_item_id").count().orderBy(F.desc("count"), "retailer_item_id").limit(2).collect()]
+    for item in items:
+        feed.where(F.col("retailer_item_id") == item).write.mode("append").parquet(str(tmp_path / "pos_daily.parquet"))
+        found = forecast.forecast_inference(spark, str(tmp_path)).select("retailer_item_id").distinct().count()
+        assert found == items.index(item) + 1
+
+
 def test_compaction_keeps_the_high_water_mark(spark, tmp_path):
     table, mark = VersionedTable(spark, str(tmp_path / "t")), dt.datetime(2023, 5, 1)
     table.commit(spark.range(10), high_water_mark=mark)
