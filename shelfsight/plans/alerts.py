@@ -222,7 +222,7 @@ def daily_alert_publish(spark: SparkSession, data_dir: str, day=None, version: s
                         out_dir: str | None = None) -> DataFrame:
     """Compute, cap, number and publish one day's alerts.
 
-    Writes the alert table partitioned by sales_dt (a rerun for the same date
+    Writes the alert table partitioned by sales_dt and alert_type (a rerun for the same date
     replaces all alerts of that date, also when fewer or none are left), one CSV report with a
     header, and logs the row count per alert type.
     """
@@ -231,8 +231,9 @@ def daily_alert_publish(spark: SparkSession, data_dir: str, day=None, version: s
     day = day or max_sales_date(current)
     alerts = publish_frame(current, t.item_master, t.alert_caps, t.store_master, day, version)
     table = table_path(spark, "alerts", out_dir, data_dir)
-    alerts.drop("sales_dt").write.mode("overwrite").parquet(f"{table}/sales_dt={day:%Y-%m-%d}")
-    published = spark.read.schema(alerts.schema).parquet(table).where(F.col("sales_dt") == F.lit(day))
+    folder = f"{table}/sales_dt={day:%Y-%m-%d}"
+    alerts.drop("sales_dt").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("alert_type").parquet(folder)
+    published = spark.read.schema(alerts.schema).option("basePath", table).parquet(folder)
     published = published.select("alert_id", "alert_type", "organization_unit_num", "store_name",
                                   "retailer_item_id", "sales_dt", "lost_sales_amt", "on_hand_inventory_qty")
     report = table_path(spark, f"alert_reports/{day:%Y%m%d}", out_dir, data_dir)

@@ -59,3 +59,11 @@ def test_alert_jobs(spark, data, name, job, keys):
 def test_publish_numbering(spark, data, tmp_path):
     got = alerts.daily_alert_publish(spark, data, out_dir=str(tmp_path))
     assert_same(got, duck(data), alerts.DAILY_ALERT_PUBLISH_SQL, ["alert_id"])
+
+
+def test_published_alerts_lie_in_folders_by_day_and_type(spark, tiny_dir, tmp_path):
+    day = alerts.alert_caps_filter(spark, tiny_dir).agg({"sales_dt": "max"}).first()[0]
+    got = alerts.daily_alert_publish(spark, tiny_dir, day=day, out_dir=str(tmp_path))
+    types = {r.alert_type for r in got.select("alert_type").distinct().collect()}
+    assert types
+    assert {p.name for p in tmp_path.glob(f"alerts/sales_dt={day}/alert_type=*")} == {f"alert_type={x}" for x in types}
