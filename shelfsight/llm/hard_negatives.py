@@ -9,7 +9,9 @@ can't reach the worst of the best rows found. All anchors of a task search toget
 leaf is scored by one matrix product. Scores are exact.
 
 The table is dealt into ranges of rows, one tree each. Anchors go to every tree in
-blocks, and the best rows of all trees are ranked once more. Vectors without any
+blocks, and the best rows of all trees are ranked once more. The trees are searched
+in two waves: the second looks only for rows that are no worse than the last of the
+best that the first found, so that few rows of many trees have to be ranked. Vectors without any
 order leave little to skip; then the work is that of all anchors times all rows.
 """
 
@@ -28,6 +30,7 @@ from shelfsight.llm.keys import bucket_count
 from shelfsight.session import cut_lineage
 
 TREE = 100_000  # rows of a tree, on average at most
+SMALL = 2_000  # rows that are worth a tree of their own
 ANCHORS = 50_000  # anchors that visit a tree in one task, on average at most
 TOGETHER = 2_000  # anchors that search together
 LEAF, FANOUT = 256, 16
@@ -165,30 +168,42 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
     """
     sound = rows.select("id", "label", F.col("vector").cast("array<long>").alias("vector")).where("id is not null and label is not null and vector is not null and not exists(vector, x -> x is null)")
     sound = cut_lineage(sound.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*"))
-    trees = max(bucket_count(rows.sparkSession), sound.count() // TREE + 1)
+    held = sound.count()
+    trees = max(min(bucket_count(rows.sparkSession), held // SMALL + 1), held // TREE + 1)
     ranged = cut_lineage(sound.repartitionByRange(trees, F.try_element_at("vector", F.lit(1)), "id").withColumn("tree", F.spark_partition_id()))
     wanted = cut_lineage(sound.join(anchors.select("id").distinct(), "id", "left_semi"))
     blocks = wanted.count() // ANCHORS + 1
     wanted = wanted.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     same = wanted.withColumn("windows", F.array(F.struct(F.lit(ANY.min).alias("least"), F.lit(ANY.max).alias("most"))))
-    found = _ranked(_search(ranged, same, trees, blocks, True, positives), positives).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "score", "other"))).alias("positives"))
+    found = _best(ranged, same, trees, blocks, True, positives).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "score", "other"))).alias("positives"))
     found = cut_lineage(wanted.join(found, "id"))
     floor = "({0} - pmod({0}, 100)) div 100"  # of a number of hundredths, exact for any size
     bounds = f"transform(positives, p -> struct(-({floor.format(f'(-{least} * p.score)')}) as least, {floor.format(f'({most} * p.score)')} as most))"
-    scored = _ranked(_search(ranged, found.withColumn("windows", F.expr(bounds)), trees, blocks, False, negatives), negatives)
+    scored = _best(ranged, found.withColumn("windows", F.expr(bounds)), trees, blocks, False, negatives)
     positive = found.select("id", F.posexplode("positives").alias("place", "positive"))
     return scored.join(positive, ["id", "place"]).select(F.col("id").alias("anchor_id"), F.col("positive.other").alias("positive_id"), F.col("rank").cast("int").alias("rank"), F.col("other").alias("negative_id"),
                                                          F.col("positive.score").alias("positive_score"), F.col("score").alias("negative_score"))
 
 
+def _best(ranged: DataFrame, anchors: DataFrame, trees: int, blocks: int, same: bool, k: int) -> DataFrame:
+    """(id, place, score, other, rank): the best ``k`` rows for the window at each place of an anchor."""
+    step = math.isqrt(trees)  # every so many trees belong to the first wave
+    first = cut_lineage(_ranked(_search(ranged, anchors, trees, f"tree % {step} = 0", blocks, same, k), k))
+    if step == 1:
+        return first
+    last = first.where(F.col("rank") == k).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("place", "score"))).alias("last"))
+    raised = F.transform("windows", lambda w, i: F.struct(F.greatest(w["least"], F.try_element_at("last", i.cast("long"))).alias("least"), w["most"].alias("most")))
+    rest = _search(ranged, anchors.join(last, "id", "left").withColumn("windows", raised), trees, f"tree % {step} != 0", blocks, same, k)
+    return _ranked(first.drop("rank").unionByName(rest), k)
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    """The best of all trees: at most ``k`` rows a tree come together for each window."""
     place = Window.partitionBy("id", "place").orderBy(F.desc("score"), "other")
     return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
 
 
-def _search(ranged: DataFrame, anchors: DataFrame, trees: int, blocks: int, same: bool, k: int) -> DataFrame:
-    """(id, place, score, other): for the window at each place of an anchor, the best ``k`` rows of each tree."""
+def _search(ranged: DataFrame, anchors: DataFrame, trees: int, wave: str, blocks: int, same: bool, k: int) -> DataFrame:
+    """(id, place, score, other): for the window at each place of an anchor, the best ``k`` rows of each tree of the wave."""
 
     def run(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         width = max([1, *(len(v) for t in (rows, wanted) for v in t["vector"])])
@@ -205,8 +220,8 @@ def _search(ranged: DataFrame, anchors: DataFrame, trees: int, blocks: int, same
             out.append((ids[who], place, score, other))
         return pa.table(dict(zip(("id", "place", "score", "other"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
-    spread = ranged.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    visiting = anchors.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    spread = ranged.where(wave).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    visiting = anchors.select(*(F.col(c).alias(c) for c in ("id", "label", "vector", "block", "windows"))).withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).where(wave)
     return spread.groupBy("tree", "block").cogroup(visiting.groupBy("tree", "block")).applyInArrow(run, "id long, place long, score long, other long")
 
 

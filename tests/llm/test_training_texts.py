@@ -119,7 +119,9 @@ def best_rows(rows: list[tuple], anchor: tuple, same: bool, low: float, high: fl
     return [(i, -s) for s, i in sorted(found) if low <= -s <= high][:k]
 
 
-def test_negatives_match_a_full_scan(spark, monkeypatch):
+@pytest.mark.parametrize("small", [2_000, 60])
+def test_negatives_match_a_full_scan(spark, monkeypatch, small):
+    monkeypatch.setattr(hard_negatives, "SMALL", small)  # one tree, or several in two waves
     monkeypatch.setattr(hard_negatives, "ANCHORS", 20)  # several blocks of anchors
     rows = [(i, DRAW.randrange(3), [DRAW.randint(-4, 9) for _ in range(6)]) for i in range(700)]
     rows += [(i, 1, rows[5][2]) for i in range(700, 800)] + [(800, 7, [1] * 6), (801, 8, [-1] * 6), (802, 8, [9] * 6)]  # ties, a label of one row, a negative positive
