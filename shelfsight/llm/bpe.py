@@ -70,22 +70,22 @@ class Pieces(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
-def encode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ids, the text's token ids (a column of that name is replaced).
+def encode(docs: DataFrame, path: str, text: str = "text", out: str = "ids") -> DataFrame:
+    """``docs`` with column ``out``, the text's token ids (a column of that name is replaced).
 
     The ids are those that the tokenizers library gives for the whole text
     without special tokens added; strings of special tokens inside a text count
     as these tokens. Null and empty texts have no ids.
     """
-    docs = without(docs, "ids")
+    docs = without(docs, out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece, known = certain_pieces(path), Pieces(vocabulary(path)[0])
         for batch in batches:
             ids = [known.encode(piece.findall((x.as_py() or "").encode())) for x in batch.column(text)]
-            yield extended(batch, ids=_lists(ids))
+            yield extended(batch, **{out: _lists(ids)})
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType()))]))
 
 
 def _lists(ids: list[bytes]) -> pa.ListArray:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.llm.keys import without
+from shelfsight.llm.keys import free_name, without
 from shelfsight.session import cut_lineage
 
 BROADCAST = 4_000_000  # bytes of benchmark text whose windows are held in memory at a time
@@ -45,7 +45,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, te
     at least one ``share``-th of the words. Null or wordless texts on either side
     match nothing; repeated items count once; an item without an id marks words only.
     """
-    docs = without(docs, "n_words", "n_hit", "item_ids", "contaminated", "text_key")
+    docs = without(docs, "n_words", "n_hit", "item_ids", "contaminated")
+    key = free_name(docs, "text_key")
     items = benchmark.select(F.col(item).alias("item"), F.filter(word_list(F.col("text")), lambda w: w != "").alias("words")).where(F.size("words") > 0)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BROADCAST) or 1
@@ -61,10 +62,10 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, te
         lambda s, x: F.struct(F.greatest(s.done, x.end).alias("done"), (s.hit + F.greatest(F.lit(0), x.end - F.greatest(s.done, x.start))).alias("hit")),
         lambda s: s.hit)
     by_text = by_text.select("text_key", covered.alias("n_hit"), "item_ids")
-    counted = docs.withColumn("n_words", word_count(F.col(text))).withColumn("text_key", F.xxhash64(text))
+    counted = docs.withColumn("n_words", word_count(F.col(text))).withColumn(key, F.xxhash64(text))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     none = F.array().cast(f"array<{dict(benchmark.dtypes)[item]}>")
-    return counted.join(by_text, "text_key", "left").select(
+    return counted.join(by_text.withColumnRenamed("text_key", key), key, "left").select(
         *docs.columns, "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"),
         ((n_hit > 0) & (share * n_hit >= F.col("n_words"))).alias("contaminated"))
 

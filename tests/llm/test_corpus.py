@@ -155,6 +155,43 @@ def test_shards_hold_all_rows_within_the_limit(docs):
     assert all(total[r.shard] == r.shard_bytes and (r.shard_bytes <= 2000 or rows[r.shard] == 1) for r in sharded)
 
 
+def test_equal_rows_split_into_shards(spark):
+    """Rows behind a shuffle whose order changes from run to run; hundreds of them are equal."""
+    rows = spark.range(4000).select(F.lit(1).alias("doc_id"), F.lit("ten bytes.").alias("text"), F.lit("own").alias("bits")).repartition(5)
+    rows = rows.unionByName(spark.range(50).select(F.col("id").alias("doc_id"), F.lit("other text").alias("text"), F.lit("own").alias("bits")))
+    sharded = sharding.assign_shards(rows, 1000).checkpoint()
+    assert sharded.where("bits = 'own'").count() == 4050
+    found = sharded.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("size"), F.min("shard_bytes").alias("low"), F.max("shard_bytes").alias("high")).collect()
+    assert all(r.size == r.low == r.high <= 1000 for r in found)
+    names = sorted(r.shard for r in found)
+    assert not any(b.startswith(a) for a, b in itertools.pairwise(names))
+
+
+def test_copies_of_a_text_ship_as_one():
+    """What a task passes on for a made-up text must not grow with its copies."""
+    keys = np.arange(200, dtype=np.uint64) * np.uint64(2**56)
+    sent = [sum(len(c or b"") for row in substring_dedup._block([keys], {7: more}, 8).to_pylist() for c in list(row.values())[1:]) for more in (False, True)]
+    assert sent[1] - sent[0] < 40
+
+
+def test_every_stage_keeps_columns_of_any_name(spark, tmp_path):
+    """Made-up documents with columns named like those that the operators add."""
+    names = ["text_key", "begins", "ends", "copy", "score", "n_words", "ids", "row", "kept_text", "contaminated"]
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k % 50}" for k in range(60)), 9) for i in range(30)], "doc_id long, text string, n_chars long")
+    docs = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in names}).select("ids", "text", "copy", "n_chars", "doc_id", *[c for c in names if c not in ("ids", "copy")])
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, " ".join(f"w3x{k}" for k in range(20)))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns[: len(docs.columns)] == docs.columns, name
+        rows = got.collect()
+        assert len(rows) == (29 if "decontamination" in name else 30)
+        assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names), name
+    assert len(rows[0]["ids_"]) > 60
+    good = quality.score_quality(corpus_pipeline.packed(docs), quality.train(docs, spark.read.parquet(str(tmp_path / "labels.parquet"))))
+    assert corpus_pipeline.unpacked(good, docs.columns).where("score = concat('score', doc_id)").count() == 30
+
+
 def test_quality_model_learns_an_interaction():
     rows = np.random.default_rng(3).random((6000, 4))
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 1] > 0.5)).astype(float)
