@@ -7,6 +7,8 @@ scalar convergence test (the only value brought to the driver).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +75,49 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         if delta is not None and delta < tol:
             return ranks
     raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
+
+
+def triangle_counts(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, triangles) for every node with an edge to another: sets of three linked nodes that include it.
+
+    Edges point from the node with fewer neighbours to the one with more, so that
+    of a hub's many neighbours only pairs among the even larger ones are tried.
+    """
+    both = undirected(edges, src, dst)
+    degrees = both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
+    place = F.struct("degree", "node")
+    placed = (both.join(degrees.select(F.col("node").alias("src"), place.alias("a")), "src")
+              .join(degrees.select(F.col("node").alias("dst"), place.alias("b")), "dst"))
+    up = cut_lineage(placed.where("a < b").select("a", "b"))
+    pairs = up.join(up.select("a", F.col("b").alias("c")), "a").where("b < c")
+    closed = pairs.join(up.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"])
+    found = closed.select(F.explode(F.array("a.node", "b.node", "c.node")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+    return degrees.join(found, "node", "left").select("node", F.coalesce("n", F.lit(0)).cast("long").alias("triangles"))
+
+
+def hops_from(edges: DataFrame, start: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, hops): fewest edges, in any direction, from a node of ``start`` (column node); nodes out of reach are left out.
+
+    Each round goes on from the nodes reached last. Their neighbours lie one step
+    before, beside or behind them, so only the last two rounds have to be kept apart.
+    """
+    both = cut_lineage(undirected(edges, src, dst).withColumnRenamed("src", "node"))
+    frontier = cut_lineage(start.select("node").distinct())
+    before, levels = frontier.limit(0), []
+    while not frontier.isEmpty():
+        levels.append(frontier.withColumn("hops", F.lit(len(levels))))
+        known = frontier.unionByName(before)
+        after = both.join(frontier, "node").select(F.col("dst").alias("node")).distinct().join(known, "node", "left_anti")
+        before, frontier = frontier, cut_lineage(after)
+    return functools.reduce(DataFrame.unionByName, levels, frontier.withColumn("hops", F.lit(0)))
+
+
+def communities(edges: DataFrame, rounds: int = 5, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, community) by label propagation: every node starts with its own id as label, and in each
+    round all nodes at once take the label most frequent among their neighbours, the smallest on a tie."""
+    both = cut_lineage(undirected(edges, src, dst))
+    labels = both.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+    for _ in range(rounds):
+        votes = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst", "community").agg(F.count(F.lit(1)).alias("n"))
+        labels = cut_lineage(votes.groupBy(F.col("dst").alias("node")).agg(F.min_by("community", F.struct(-F.col("n"), "community")).alias("community")))
+    return labels

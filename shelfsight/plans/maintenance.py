@@ -6,32 +6,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.operators.tables import VersionedTable
-from shelfsight.plans.common import CLEAN_COLUMNS, SERIES, Tables, current_pos
-from shelfsight.session import run_path
+from shelfsight.plans.common import CLEAN_COLUMNS, SERIES
+from shelfsight.plans.pos import pos_ingest
+from shelfsight.session import table_path
+from shelfsight.sources.files import path_exists
 
 # Rough width of one clean row in parquet, used to turn a file size into rows.
 _BYTES_PER_ROW = 48
 
 
-def maintain(table: VersionedTable, target_file_mb: int = 128, keep: int = 2) -> DataFrame:
-    """Compact into ~``target_file_mb`` files clustered by store and item, hide
-    versions beyond ``keep``, refresh statistics; returns the latest rows."""
-    table.compact(max(1, target_file_mb * 1024 * 1024 // _BYTES_PER_ROW), cluster_by=SERIES)
+def maintain(clean: DataFrame, table: VersionedTable, target_file_mb: int = 128, keep: int = 2) -> DataFrame:
+    """Publish ``clean`` as the newest version of ``table`` in files of about ``target_file_mb``,
+    clustered by store and item, let versions beyond ``keep`` expire, refresh statistics;
+    returns the published rows."""
+    table.compact(clean, max(1, target_file_mb * 1024 * 1024 // _BYTES_PER_ROW), cluster_by=SERIES)
     table.expire(keep)
     table.refresh_stats()
     return table.read()
 
 
 def table_maintenance(spark: SparkSession, data_dir: str, target_file_mb: int = 128, keep: int = 2,
-                      table_root: str | None = None) -> DataFrame:
-    """Maintain a versioned clean table (created from the feed when none is given).
+                      out_dir: str | None = None) -> DataFrame:
+    """Maintain the clean sales table that ``pos_ingest`` wrote (it runs first if there is none).
 
-    A new table is first written the way daily loads leave it: many small
-    files, one folder per sales date.
+    The daily loads leave one folder of small files per sales date. Reports read the
+    compacted versions instead, and see a new one only once it is complete.
     """
-    table = VersionedTable(spark, table_root or run_path(spark, "pos_clean_versions"))
-    if table.latest_version() is None:
-        t = Tables(spark, data_dir)
-        clean = current_pos(t.pos_daily, t.store_master).select(*CLEAN_COLUMNS)
-        table.commit(clean.repartition("sales_dt"), "load", partition_by=["sales_dt"])
-    return maintain(table, target_file_mb, keep).select(*CLEAN_COLUMNS)
+    path = table_path(spark, "pos_clean", out_dir, data_dir)
+    clean = spark.read.parquet(path) if path_exists(spark, path) else pos_ingest(spark, data_dir, out_dir)
+    table = VersionedTable(spark, table_path(spark, "pos_clean_compacted", out_dir, data_dir))
+    return maintain(clean.select(*CLEAN_COLUMNS), table, target_file_mb, keep).select(*CLEAN_COLUMNS)

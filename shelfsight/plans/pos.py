@@ -33,10 +33,9 @@ def pos_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.schema(clean.schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
-def _merge_batch(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+def _newest_loads(rows: DataFrame) -> DataFrame:
     """Newest load wins per key; n_versions adds up. Batches are cut on load_ts,
     so equal load times never meet across batches."""
-    rows = batch if existing is None else existing.select(*CLEAN_COLUMNS).unionByName(batch.select(*CLEAN_COLUMNS))
     order = [-F.unix_micros(F.col("load_ts").cast("timestamp"))]
     merged = pick_one(rows.repartition(*SERIES), SERIES_DAY, order, counts={"n_versions": F.sum("n_versions")})
     return merged.select(*CLEAN_COLUMNS)
@@ -60,7 +59,7 @@ def incremental_load(spark: SparkSession, pos_raw: DataFrame, stores: DataFrame,
     if new_mark is None:
         return False
     batch = current_pos(batch_raw, stores).select(*CLEAN_COLUMNS)
-    table.commit(_merge_batch(table.read(), batch), "merge", high_water_mark=new_mark)
+    table.merge(batch, SERIES_DAY, "sales_dt", _newest_loads, high_water_mark=new_mark)
     return True
 
 

@@ -61,6 +61,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "documents": _schema(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)),
     "embeddings": _schema(("vec_id", _L), ("embedding", T.ArrayType(_F)), ("label", _I)),
+    "events": _schema(("event_id", _L), ("ts", _TS), ("user_id", _L), ("event_type", _S), ("value", _D), ("props", _S)),
     "labels": _schema(("doc_id", _L), ("quality", _I), ("toxic", _I)),
 }
 

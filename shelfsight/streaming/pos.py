@@ -60,15 +60,12 @@ def medallion(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_ro
         if gold.has_op(f"batch-{batch_id}"):
             return
         rows = batch.select(*SERIES_DAY, "raw_item_id", "pos_item_qty", "load_ts")
-        old = current.read()
-        both = rows if old is None else old.unionByName(rows)
-        merged = pick_one(both, SERIES_DAY, order)
-        current.commit(merged, f"batch-{batch_id}")
+        current.merge(rows, SERIES_DAY, "sales_dt", lambda both: pick_one(both, SERIES_DAY, order), op=f"batch-{batch_id}")
         touched = rows.select("organization_unit_num", "sales_dt").distinct()
         fresh = current.read().join(touched, ["organization_unit_num", "sales_dt"], "left_semi")
         totals = fresh.groupBy("organization_unit_num", "sales_dt").agg(
             F.sum("pos_item_qty").alias("units"), F.count_distinct("retailer_item_id").alias("n_items"))
-        gold.upsert(totals, ["organization_unit_num", "sales_dt"], op=f"batch-{batch_id}")
+        gold.upsert(totals, ["organization_unit_num", "sales_dt"], "sales_dt", op=f"batch-{batch_id}")
 
     typed_stream = spark.readStream.schema(typed_schema).parquet(typed_path)
     run_available_now(typed_stream.writeStream.foreachBatch(to_gold), f"{checkpoint_root}/gold")

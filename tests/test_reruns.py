@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfsight.operators.graph import connected_components
 from shelfsight.operators.knn import exact_knn
 from shelfsight.operators.tables import VersionedTable
-from shelfsight.plans import baseline, forecast
+from shelfsight.plans import baseline, forecast, maintenance, pos
 from shelfsight.session import table_path
 
 
@@ -41,7 +41,7 @@ def test_items_that_came_after_the_first_training_are_forecast(spark, tiny_dir,
 def test_compaction_keeps_the_high_water_mark(spark, tmp_path):
     table, mark = VersionedTable(spark, str(tmp_path / "t")), dt.datetime(2023, 5, 1)
     table.commit(spark.range(10), high_water_mark=mark)
-    table.compact(5, ["id"])
+    table.compact(table.read(), 5, ["id"])
     assert table.high_water_mark() == mark
     assert table.read().count() == 10
 
@@ -62,3 +62,47 @@ def test_parallel_vectors_keep_themselves(spark):
     rows = spark.createDataFrame([(i, [0.1 * (i + 1), 0.3 * (i + 1), 0.7 * (i + 1)]) for i in range(30)], "id long, vec array<double>")
     near = exact_knn(rows, rows, 5, self_zero=True)
     assert near.where("query_id = neighbour_id").count() == 30
+
+
+def files_by_day(table: VersionedTable) -> dict[str, set[str]]:
+    found = table.read().select("day", F.input_file_name().alias("file")).distinct().collect()
+    return {str(day): {r.file for r in found if r.day == day} for day in {r.day for r in found}}
+
+
+def test_a_merge_leaves_files_of_other_days_untouched(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    days = spark.sql("select id, date_add(date'2023-01-01', cast(id % 4 as int)) day, 'old' note from range(40)")
+    table.upsert(days, ["id", "day"], "day")
+    before = files_by_day(table)
+    table.upsert(spark.sql("select id, date'2023-01-02' day, 'new' note from range(1, 50, 4)"), ["id", "day"], "day")
+    after = files_by_day(table)
+    assert {d for d in before if before[d] != after[d]} == {"2023-01-02"}
+    assert sorted((r.note, r["count"]) for r in table.read().groupBy("note").count().collect()) == [("new", 13), ("old", 30)]
+    # by id alone: a row that moves to another day leaves its old one
+    table.upsert(spark.sql("select 2L id, cast(null as date) day, 'moved' note"), ["id"], "day")
+    assert [(r.day, r.note) for r in table.read().where("id = 2").collect()] == [(None, "moved")]
+    assert table.read().count() == 43 and table.read(1).count() == 40
+    table.upsert(days.limit(0), ["id"], "day")
+    assert table.read().count() == 43
+
+
+def test_expired_versions_are_removed_but_not_what_others_need(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    folders = lambda: sorted(p.name[:8] for p in (tmp_path / "t").glob("v=*"))
+    rows = spark.sql("select id, id % 3 part from range(9)")
+    table.commit(rows, partition_by="part")
+    table.commit(rows, partition_by="part")
+    table.upsert(rows.where("part = 1"), ["id", "part"], "part")
+    assert table.expire(1) == [1] and folders() == ["v=000002", "v=000003"]  # the third holds one part, the second all others
+    table.compact(table.read(), 100, ["id"])
+    assert VersionedTable(spark, table.root).expire(1) == [2, 3] and len(folders()) == 3  # another run's folders stay
+    assert table.read().count() == 9
+
+
+def test_maintenance_publishes_the_ingested_table(spark, tiny_dir, tmp_path):
+    clean = pos.pos_ingest(spark, tiny_dir, str(tmp_path))
+    for _ in range(3):
+        kept = maintenance.table_maintenance(spark, tiny_dir, out_dir=str(tmp_path))
+    assert kept.schema == clean.schema and kept.exceptAll(clean).isEmpty() and clean.exceptAll(kept).isEmpty()
+    assert len(kept.inputFiles()) < 5 < len(clean.inputFiles())
+    assert len(VersionedTable(spark, str(tmp_path / "pos_clean_compacted"))._live_versions()) == 2
