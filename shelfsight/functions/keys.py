@@ -43,3 +43,8 @@ def nan_to_null(c: str | Column) -> Column:
     """NaN is treated as missing throughout the jobs."""
     c = col_of(c)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+
+
+def money(c: str | Column) -> Column:
+    """Amount written as money, such as '-$1,234.50', as a decimal; null if it is none."""
+    return F.regexp_replace(strip_space(c), "[$,]", "").try_cast("decimal(15,2)")
