@@ -84,13 +84,13 @@ def test_text_labels_are_learnt_from_training_rows_only(spark):
     rows = [(i, " ".join(draw.choices(other, k=12) + draw.choices(bad if i % 3 else good, k=2)), int(i % 3 == 0)) for i in range(400)]
     docs = spark.createDataFrame([*[r[:2] for r in rows], (900, None), (901, ""), (902, "calm proof")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, q) for i, _, q in rows] + [(902, None), (999, 1)], "doc_id long, quality int")
-    parted = text_labels.with_part(docs, labels)
-    scored = text_labels.classify(parted).cache()
+    parted = text_labels.with_part(labels)
+    scored = text_labels.classify(docs, parted).cache()
     assert scored.count() == 402 and scored.where("prob_good is null or prob_good not between 0 and 1").isEmpty()
     assert {r.doc_id for r in scored.where("part = 'unlabelled'").collect()} == {901, 902}
     assert 40 < scored.where("part = 'test'").count() < 120
     assert text_labels.area_under_curve(scored) > 0.95
-    assert text_labels.classify(parted.where("part != 'train'")).where("prob_good != 0.5").isEmpty()
+    assert text_labels.classify(docs, parted.where("part != 'train'")).where("prob_good != 0.5").isEmpty()
 
 
 RESPONSES = "response_id long, call_id long, organization_unit_num long, retailer_item_id string, call_date date, standard_response_cd string"
