@@ -31,11 +31,11 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
     """Write parquet partitioned by ``by``; with ``dynamic`` an overwrite replaces
     only the partitions present in ``df`` (reruns for one date replace that date).
 
-    Rows are range-partitioned on (``by``, ``cluster_by``) first, so each task
-    writes a contiguous slice of partitions (few, large files) while a large
-    partition value can still be split across tasks on the cluster columns.
+    Rows are rebalanced on ``by`` first: adaptive execution packs small partition
+    values into one task (few, large files) and splits a large value over several. Files
+    are sorted on ``cluster_by``, so that readers can skip parts of them.
     """
-    df = df.repartitionByRange(*by, *(cluster_by or []))
+    df = df.hint("rebalance", *by).sortWithinPartitions(*by, *(cluster_by or []))
     writer = df.write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
