@@ -170,7 +170,8 @@ class VersionedTable:
         """Put ``updates`` beside the stored rows of the partitions they touch and store what ``combine`` makes of both.
 
         Also touched are partitions that hold a row with one of the ``keys`` so far.
-        Files of all other partitions stay as they are.
+        Files of all other partitions stay as they are. Without updates or a new
+        mark, there is no new version.
         """
         current = self.read()
         if current is None:
@@ -181,6 +182,8 @@ class VersionedTable:
             stored = current.join(updates.select(*keys).distinct(), keys, "left_semi")
             values = values.unionByName(stored.select(_partition_text(partition_by).alias("value")))
         touched = [r.value for r in values.distinct().collect()]  # one short text per partition
+        if not touched and high_water_mark is None:
+            return self.latest_version()
         held = current.where(_partition_text(partition_by).isin(*touched))
         return self.commit(combine(held.unionByName(updates, allowMissingColumns=True)), op, partition_by, high_water_mark=high_water_mark, touched=touched)
 

@@ -121,61 +121,58 @@ def train_test_split_by_time(spark: SparkSession, data_dir: str, n_days: int = 2
     return split_frame(_feature_inputs(spark, data_dir), n_days).select(*SERIES_DAY, "split")
 
 
-def regular_price_series(pdf: pd.DataFrame, threshold: float = 0.025, max_run: int = 49) -> pd.DataFrame:
-    """Regular price of one series by a day-by-day rule.
+def regular_prices(prices: np.ndarray, threshold: float = 0.025, max_run: int = 49) -> tuple[np.ndarray, np.ndarray]:
+    """Regular price and length of the discount so far, for prices by series (rows) and day (columns).
 
     A price more than ``threshold`` above the regular price becomes regular
     once seen on two consecutive days (the first of them is then marked
     regular too); a price more than ``threshold`` below starts or continues a
     discount run; a run of ``max_run`` days makes its price the new regular.
     """
-    pdf = pdf.sort_values("sales_dt")
-    prices = pdf["price"].to_numpy(dtype=float)
-    n = len(prices)
-    reg = np.full(n, np.nan)
-    run = np.zeros(n, dtype=np.int64)
-    regular, days, pending = np.nan, 0, None
-    for i, p in enumerate(prices):
-        if np.isnan(p):
-            reg[i], run[i] = regular, days
-            continue
-        if np.isnan(regular):
-            regular = p
-        if p > regular * (1 + threshold):
-            if pending is not None and pending == i - 1 and abs(prices[i - 1] - p) <= threshold * p:
-                regular, days = p, 0
-                reg[i - 1], run[i - 1] = regular, 0
-                pending = None
-            else:
-                pending = i
-        elif p < regular * (1 - threshold):
-            days += 1
-            pending = None
-            if days >= max_run:
-                regular, days = p, 0
-        else:
-            days, pending = 0, None
-        reg[i], run[i] = regular, days
-    out = pdf[["organization_unit_num", "retailer_item_id", "sales_dt", "price"]].copy()
-    out["reg_price"] = reg
-    with np.errstate(invalid="ignore", divide="ignore"):
-        out["discount_pct"] = np.where(reg > 0, np.maximum(0.0, 1 - prices / reg) * 100, np.nan)
-    out["days_discounted"] = run
-    return out
+    out, runs = np.full(prices.shape, np.nan), np.zeros(prices.shape, np.int64)
+    regular, days, dear = np.full(len(prices), np.nan), np.zeros(len(prices), np.int64), np.zeros(len(prices), bool)
+    for i, p in enumerate(prices.T):
+        regular = np.where(np.isnan(regular), p, regular)
+        above, below = p > regular * (1 + threshold), p < regular * (1 - threshold)
+        again = above & dear & (np.abs(prices[:, i - 1] - p) <= threshold * p)  # dear for the second day
+        out[again, i - 1], runs[again, i - 1] = p[again], 0
+        days = np.where(below, days + 1, np.where(above & ~again | np.isnan(p), days, 0))
+        settled = again | below & (days >= max_run)
+        regular, days = np.where(settled, p, regular), np.where(settled, 0, days)
+        dear = above & ~again
+        out[:, i], runs[:, i] = regular, days
+    return out, runs
+
+
+def regular_price_frame(rows: DataFrame, threshold: float = 0.025, max_run: int = 49) -> DataFrame:
+    """reg_price, discount_pct and days_discounted for ``rows``: one price per series and day, without missing days.
+
+    A series' days are bounded by the calendar, so they fit one row; many series are worked on at a time.
+    """
 
+    @F.pandas_udf("reg_price array<double>, days_discounted array<long>")
+    def rule(series: pd.Series) -> pd.DataFrame:
+        out = []
+        for at in range(0, len(series), 1000):
+            part = series.iloc[at : at + 1000]
+            prices = np.full((len(part), max(map(len, part))), np.nan)
+            for row, known in zip(prices, part, strict=True):
+                row[: len(known)] = known
+            out += [(r[: len(known)], d[: len(known)]) for r, d, known in zip(*regular_prices(prices, threshold, max_run), part, strict=True)]
+        return pd.DataFrame(out, columns=["reg_price", "days_discounted"])
+
+    days = rows.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("sales_dt", "price"))).alias("days"))
+    found = days.withColumn("found", rule(F.col("days.price")))
+    each = found.select(*SERIES, F.explode(F.arrays_zip("days", "found.reg_price", "found.days_discounted")).alias("d"))
+    each = each.select(*SERIES, "d.days.*", F.nullif("d.reg_price", F.lit(float("nan"))).alias("reg_price"), "d.days_discounted")
+    off = F.when(F.col("price").isNotNull() & (F.col("reg_price") > 0), F.greatest(F.lit(0.0), 1 - F.col("price") / F.col("reg_price")) * 100)
+    return each.select(*SERIES_DAY, "price", "reg_price", off.alias("discount_pct"), "days_discounted")
 
-def regular_price(spark: SparkSession, data_dir: str, threshold: float = 0.025, max_run: int = 49) -> DataFrame:
-    """Regular shelf price vs temporary discounts per series and day.
 
-    The rule is sequential within a series, so each series (one row per day,
-    bounded by the calendar) is handled by a grouped pandas function; series
-    are spread over tasks by Spark.
-    """
+def regular_price(spark: SparkSession, data_dir: str, threshold: float = 0.025, max_run: int = 49) -> DataFrame:
+    """Regular shelf price vs temporary discounts per series and day."""
     grid = price_fill_frame(day_grid_frame(current_pos(Tables(spark, data_dir).pos_daily)))
-    rows = grid.select(*SERIES_DAY, F.col("filled_price").alias("price"))
-    schema = ("organization_unit_num long, retailer_item_id string, sales_dt date, price double, reg_price double, "
-              "discount_pct double, days_discounted long")
-    return rows.groupBy(*SERIES).applyInPandas(lambda pdf: regular_price_series(pdf, threshold, max_run), schema)
+    return regular_price_frame(grid.select(*SERIES_DAY, F.nullif("filled_price", F.lit(float("nan"))).alias("price")), threshold, max_run)
 
 
 def seasonal_index(spark: SparkSession, data_dir: str, harmonics: int = 3) -> DataFrame:

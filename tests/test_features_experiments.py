@@ -41,15 +41,45 @@ def test_prices_are_filled_forward_then_backward_then_by_item(spark):
     assert got[2, "a", 0] == (4.0, "item_mean") and got[2, "b", 0] == (None, "none")
 
 
-def test_regular_price_outlasts_a_discount():
-    import pandas as pd
-    prices = [10.0, 8.0, 8.0, math.nan, 10.0, 12.0, 10.0, 12.0, 12.0, 12.0]
-    got = features.regular_price_series(pd.DataFrame({"organization_unit_num": 1, "retailer_item_id": "a", "sales_dt": [day(i) for i in range(10)], "price": prices}))
+def test_regular_price_outlasts_a_discount(spark):
+    prices = [10.0, 8.0, 8.0, None, 10.0, 12.0, 10.0, 12.0, 12.0, 12.0]
+    rows = spark.createDataFrame([(1, "a", day(i), p) for i, p in enumerate(prices)], f"{SERIES}, sales_dt date, price double")
+    got = features.regular_price_frame(rows).orderBy("sales_dt").toPandas()
     assert got.reg_price.tolist() == [10.0] * 7 + [12.0] * 3  # one dear day is no new price, two are
     assert got.days_discounted.tolist() == [0, 1, 2, 2, 0, 0, 0, 0, 0, 0]
     assert got.discount_pct[1] == pytest.approx(20) and math.isnan(got.discount_pct[3])
 
 
+def price_day_by_day(prices: list[float], threshold: float, max_run: int) -> tuple[list[float], list[int]]:
+    regular, days, dear, out = math.nan, 0, None, []
+    for i, p in enumerate(prices):
+        if not math.isnan(p):
+            regular = p if math.isnan(regular) else regular
+            if p > regular * (1 + threshold):
+                if dear == i - 1 and abs(prices[i - 1] - p) <= threshold * p:
+                    regular, days, dear = p, 0, None
+                    out[-1] = (p, 0)
+                else:
+                    dear = i
+            elif p < regular * (1 - threshold):
+                days, dear = days + 1, None
+                regular, days = (p, 0) if days >= max_run else (regular, days)
+            else:
+                days, dear = 0, None
+        out.append((regular, days))
+    return tuple(map(list, zip(*out, strict=True)))
+
+
+def test_regular_prices_of_many_series_equal_those_of_each():
+    draw = np.random.default_rng(3)
+    prices = draw.choice([8.0, 9.9, 10.0, 10.1, 12.0, 12.1, math.nan], (300, 40), p=[0.3, 0.1, 0.2, 0.1, 0.1, 0.1, 0.1])
+    regular, runs = features.regular_prices(prices, 0.025, 4)
+    for row, one, run in zip(prices.tolist(), regular, runs, strict=True):
+        expected = price_day_by_day(row, 0.025, 4)
+        np.testing.assert_array_equal(one, expected[0])
+        assert run.tolist() == expected[1]
+
+
 def test_the_last_days_of_each_series_are_for_testing(spark):
     rows = spark.createDataFrame([(1, "a", day(i)) for i in range(40)] + [(2, "a", day(i)) for i in range(5)], f"{SERIES}, sales_dt date")
     got = collections.Counter((r[0], r.split) for r in features.split_frame(rows, 28).collect())
