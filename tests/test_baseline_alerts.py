@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsight.functions.keys import canonical_item_id
 from shelfsight.plans import alerts, baseline, pos
 from shelfsight.plans.common import Tables, current_pos
 from tests.compare import assert_same, duck
@@ -67,3 +68,15 @@ def test_published_alerts_lie_in_folders_by_day_and_type(spark, tiny_dir, tmp_pa
     types = {r.alert_type for r in got.select("alert_type").distinct().collect()}
     assert types
     assert {p.name for p in tmp_path.glob(f"alerts/sales_dt={day}/alert_type=*")} == {f"alert_type={x}" for x in types}
+
+
+def test_filters_on_the_baseline_repeat_no_lambda_functions(spark):
+    rows = spark.createDataFrame([(1, "a", dt.date(2023, 1, 2), 1.0)], "organization_unit_num long, retailer_item_id string, sales_dt date, pos_item_qty double")
+    plan = baseline.with_baseline(rows).where("baseline_qty > 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+
+
+def test_clean_item_ids_stay_and_others_are_trimmed(spark):
+    ids = {"120": "120", "0120": "120", " 0012\t": "12", "\u00a012": "12", "12\u2003": "12", "\u00e91\u00e9": "\u00e91\u00e9", "0": "", "": "", None: None}
+    got = spark.createDataFrame([(k,) for k in ids], "id string").select("id", canonical_item_id("id").alias("clean")).collect()
+    assert {r.id: r.clean for r in got} == ids
