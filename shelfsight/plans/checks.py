@@ -13,6 +13,7 @@ from shelfsight.plans.alerts import alert_rules, caps_filter_frame, combined_ale
 from shelfsight.plans.baseline import lost_sales_frame, with_baseline, with_lost_sales
 from shelfsight.plans.common import SERIES, SERIES_DAY, Tables, current_pos
 from shelfsight.plans.pos import approved_frame, eligibility_frame
+from shelfsight.session import cut_lineage
 
 TOTAL = "decimal(25,2)"
 STAGES = {"n_sales": "sales", "n_baselines": "baselines", "n_losses": "losses", "n_alerts": "alerts"}
@@ -34,6 +35,7 @@ def chain_frame(valued: DataFrame, alerts: DataFrame, stores: DataFrame) -> Data
     rows = valued.select("organization_unit_num", "sales_dt", *[c.alias(name) for name, c in flags.items()])
     raised = alerts.select("organization_unit_num", "sales_dt", *[F.lit(int(name == "n_alerts")).alias(name) for name in STAGES])
     counts = rows.unionByName(raised).join(retailers, "organization_unit_num").groupBy("retailer", "sales_dt").agg(*[F.sum(c).alias(c) for c in STAGES])
+    counts = cut_lineage(counts)  # a row per retailer and date, read three times below
     span = counts.agg(F.min("sales_dt").alias("first"), F.max("sales_dt").alias("last"))
     grid = counts.select("retailer").distinct().crossJoin(F.broadcast(span)).select("retailer", F.explode(F.sequence("first", "last")).alias("sales_dt"))
     full = grid.join(counts, ["retailer", "sales_dt"], "left").fillna(0, [*STAGES])

@@ -77,6 +77,13 @@ def test_chain_stops_at_the_first_empty_stage(spark):
     assert len(got) == 8 and got["mart", day(3)] == (1, 1, 1, 0, "alerts")
 
 
+def test_the_chain_reads_its_inputs_once(spark):
+    valued = spark.createDataFrame([(1, DAY, 5, 3)], "organization_unit_num long, sales_dt date, baseline_qty int, lost_sales_amt int")
+    stores = spark.createDataFrame([(1, "shop")], "organization_unit_num long, retailer string")
+    plan = checks.chain_frame(valued, valued, stores)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 3  # the saved counts, for retailers, first and last date, and the result
+
+
 def test_limits_count_alerts_as_a_plain_loop_does(spark):
     draw = random.Random(6)
     losses = {(s, i, day(d)): draw.randint(-12, 12) for s in range(3) for i in "ab" for d in range(12) if draw.random() < 0.8}
