@@ -45,7 +45,7 @@ def chain_frame(valued: DataFrame, alerts: DataFrame, stores: DataFrame) -> Data
 def alert_chain_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the chain from sales to alerts broke off, when a day's alerts are missing."""
     t = Tables(spark, data_dir)
-    current = current_pos(t.pos_daily)
+    current = current_pos(t.pos_daily, weekdays=True)
     return chain_frame(with_lost_sales(with_baseline(current)), caps_filter_frame(combined_alerts(current), t.item_master, t.alert_caps), t.store_master)
 
 
@@ -73,7 +73,7 @@ def threshold_frame(losses: DataFrame, items: DataFrame, minimums: Sequence[int]
 def alert_threshold_whatif(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each client's slow-sales alerts would be under other limits."""
     t = Tables(spark, data_dir)
-    return threshold_frame(lost_sales_frame(current_pos(t.pos_daily)), t.item_master)
+    return threshold_frame(lost_sales_frame(current_pos(t.pos_daily, weekdays=True)), t.item_master)
 
 
 def implausible_frame(ruled: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def implausible_frame(ruled: DataFrame) -> DataFrame:
 
 def implausible_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline forecasts that no earlier sale supports, and the false alerts they raise."""
-    return implausible_frame(alert_rules(current_pos(Tables(spark, data_dir).pos_daily)))
+    return implausible_frame(alert_rules(current_pos(Tables(spark, data_dir).pos_daily, weekdays=True)))
 
 
 def _status(min_days: int) -> Column:

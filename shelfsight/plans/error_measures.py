@@ -63,10 +63,10 @@ def skill_frame(with_base: DataFrame) -> DataFrame:
 def forecast_error_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, geometric, percentage and normalised errors of the baseline."""
     t = Tables(spark, data_dir)
-    return error_family_frame(with_baseline(current_pos(t.pos_daily, t.store_master)))
+    return error_family_frame(with_baseline(current_pos(t.pos_daily, t.store_master, weekdays=True)))
 
 
 def forecast_skill_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is the baseline better than repeating the last sale?"""
     t = Tables(spark, data_dir)
-    return skill_frame(with_baseline(current_pos(t.pos_daily, t.store_master)))
+    return skill_frame(with_baseline(current_pos(t.pos_daily, t.store_master, weekdays=True)))

@@ -76,6 +76,15 @@ def test_filters_on_the_baseline_repeat_no_lambda_functions(spark):
     assert "lambda" not in plan
 
 
+def test_the_baseline_shares_the_sort_of_the_current_rows(spark, data):
+    feed = Tables(spark, data).pos_daily
+    shared = baseline.with_baseline(current_pos(feed, weekdays=True))
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    alone = baseline.with_baseline(current_pos(feed))
+    assert shared.columns == alone.columns
+    assert shared.exceptAll(alone).count() == alone.exceptAll(shared).count() == 0
+
+
 def test_clean_item_ids_stay_and_others_are_trimmed(spark):
     ids = {"120": "120", "0120": "120", " 0012\t": "12", "\u00a012": "12", "12\u2003": "12", "\u00e91\u00e9": "\u00e91\u00e9", "0": "", "": "", None: None}
     got = spark.createDataFrame([(k,) for k in ids], "id string").select("id", canonical_item_id("id").alias("clean")).collect()
