@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfsight.operators.tables import write_partitioned
 from shelfsight.plans.alerts import publish_frame
 from shelfsight.plans.common import SERIES, Tables, current_pos
-from shelfsight.plans.measurement import cache_frame, summary_frame
-from shelfsight.plans.visits import standardise_responses, visit_duration_outliers
-from shelfsight.session import cut_lineage, table_path
+from shelfsight.plans.measurement import sold_inputs, summary_frame
+from shelfsight.plans.visits import visit_duration_outliers
+from shelfsight.session import table_path
 
 TOTAL = "decimal(25,2)"
 
@@ -29,17 +29,18 @@ def time_value_frame(responses: DataFrame, calls: DataFrame, measured: DataFrame
     return out.withColumn("value_per_hour", F.try_divide(60 * F.col("measured_value").cast("double"), F.col("minutes")))
 
 
-def _measured(t: Tables, current: DataFrame, responses: DataFrame) -> DataFrame:
-    last = t.pos_daily.agg(F.max("sales_dt")).first()[0]
-    return summary_frame(cache_frame(responses, current), last)
+def _responses(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Standardised responses and the summary of those that were measured."""
+    responses, _, cache = sold_inputs(t)
+    return responses, summary_frame(cache, t.pos_daily.agg(F.max("sales_dt")).first()[0])
 
 
 def rep_time_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours spent and sales value gained per kind of rep action."""
     t = Tables(spark, data_dir)
-    responses = cut_lineage(standardise_responses(t.visit_responses, t.response_mapping, t.store_master))
+    responses, measured = _responses(t)
     calls = visit_duration_outliers(spark, data_dir).where("kept")
-    return time_value_frame(responses, calls, _measured(t, current_pos(t.pos_daily, t.store_master), responses))
+    return time_value_frame(responses, calls, measured)
 
 
 def visibility_frame(sold: DataFrame, alerts: DataFrame, responses: DataFrame, measured: DataFrame, items: DataFrame) -> DataFrame:
@@ -70,10 +71,10 @@ def month_frame(report: DataFrame) -> DataFrame:
 def service_visibility_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the daily report by date, and a summary by month beside it."""
     t = Tables(spark, data_dir)
-    current = current_pos(t.pos_daily, t.store_master)
-    responses = cut_lineage(standardise_responses(t.visit_responses, t.response_mapping, t.store_master))
+    current = current_pos(t.pos_daily, t.store_master, weekdays=True)
+    responses, measured = _responses(t)
     alerts = publish_frame(current, t.item_master, t.alert_caps, t.store_master)
-    report = visibility_frame(current.select(*SERIES, "sales_dt"), alerts, responses, _measured(t, current, responses), t.item_master)
+    report = visibility_frame(current.select(*SERIES, "sales_dt"), alerts, responses, measured, t.item_master)
     path = table_path(spark, "service_visibility", out_dir, data_dir)
     write_partitioned(report, path, ["report_date"], cluster_by=["client"])
     stored = spark.read.schema(report.schema).parquet(path).select(*report.columns)
