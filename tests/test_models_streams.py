@@ -22,6 +22,20 @@ def rows_of(spark, table: str, rows: list[dict]):
     return spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS[table].fields) for r in rows], SCHEMAS[table])
 
 
+def test_many_small_groups_are_fitted_each_on_its_own_rows(spark):
+    draw = np.random.default_rng(7)
+    rows = [(i % 300 or None, f"{i % 2}", [1.0, *draw.normal(size=2).tolist()], float(draw.normal())) for i in range(3000)]
+    stats = forecast.gram_stats(spark.createDataFrame(rows, "store long, item string, x array<double>, y double").repartition(3), ["store", "item"], 3)
+    fits = forecast.solve_stats(stats, ["store", "item"], 3, [0.0])
+    assert "FlatMapGroupsInPandas" not in fits._jdf.queryExecution().optimizedPlan().toString()  # one group a call takes hours for millions
+    got = {(r.store, r.item): r for r in fits.collect()}
+    assert len(got) == 300
+    for key, r in got.items():
+        x, y = (np.array(c) for c in zip(*[(x, y) for store, item, x, y in rows if (store, item) == key], strict=True))
+        assert r.n == len(y) == 10
+        assert r.beta == pytest.approx(np.linalg.lstsq(x, y)[0].tolist())
+
+
 def test_model_errors_equal_those_of_every_row(spark):
     draw = np.random.default_rng(5)
     p = len(forecast.ALL_FEATURES)
