@@ -10,6 +10,7 @@ import math
 import numpy as np
 import pytest
 
+from shelfsight.operators.knn import exact_knn
 from shelfsight.plans import features, forecast, vectors
 from shelfsight.sources.tables import SCHEMAS
 from shelfsight.streaming import pos, visits
@@ -36,6 +37,18 @@ def test_many_small_groups_are_fitted_each_on_its_own_rows(spark):
         assert r.beta == pytest.approx(np.linalg.lstsq(x, y)[0].tolist())
 
 
+def test_neighbours_in_one_large_block_equal_brute_force(spark):
+    x = np.random.default_rng(3).normal(size=(1200, 4)).round(1) + 0.01
+    x[700:] = x[:500]  # equal vectors: the smaller id is nearer
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<double>")
+    got = {(r.query_id, r.rank): r.neighbour_id for r in exact_knn(df, df, 3, exclude_self=True, self_zero=False).collect()}
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    d = np.maximum((1 - unit @ unit.T).round(11), 0)
+    np.fill_diagonal(d, np.inf)
+    best = np.argsort(d, axis=1, kind="stable")[:, :3]
+    assert got == {(i, k + 1): int(n) for i, row in enumerate(best) for k, n in enumerate(row)}
+
+
 def test_model_errors_equal_those_of_every_row(spark):
     draw = np.random.default_rng(5)
     p = len(forecast.ALL_FEATURES)
