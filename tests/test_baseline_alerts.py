@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfsight.functions.keys import canonical_item_id
 from shelfsight.plans import alerts, baseline, pos
 from shelfsight.plans.common import Tables, current_pos
+from shelfsight.sources.tables import SCHEMAS
 from tests.compare import assert_same, duck
 
 KEY = ["organization_unit_num", "retailer_item_id", "sales_dt"]
@@ -89,3 +90,19 @@ def test_clean_item_ids_stay_and_others_are_trimmed(spark):
     ids = {"120": "120", "0120": "120", " 0012\t": "12", "\u00a012": "12", "12\u2003": "12", "\u00e91\u00e9": "\u00e91\u00e9", "0": "", "": "", None: None}
     got = spark.createDataFrame([(k,) for k in ids], "id string").select("id", canonical_item_id("id").alias("clean")).collect()
     assert {r.id: r.clean for r in got} == ids
+
+
+def test_alerts_and_excess_stock_come_from_one_pass(spark):
+    days = [dt.date(2023, 1, 2) + dt.timedelta(i) for i in range(100)]
+    rows = [(1, "a", d, 6.0, None, None, 2.0) for d in days[:-1]] + [(1, "a", days[-1], 0.0, None, 500.0, 2.0)]
+    sales = spark.createDataFrame(rows, "organization_unit_num long, retailer_item_id string, sales_dt date, pos_item_qty double, pos_amt decimal(15,2), on_hand_inventory_qty double, unit_price double")
+    items, caps = (spark.createDataFrame([], SCHEMAS[x]) for x in ("item_master", "alert_caps"))
+    found = alerts.published_rows(sales, items, caps)
+    assert sorted((r.sales_dt, r.alert_type, r.priority, float(r.lost_sales_amt or -1)) for r in found.collect()) == [
+        (days[-1], "INVENTORY_CLEANUP", 4, -1), (days[-1], "SLOW_SALES", 3, 12)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("collect_list(") == 1  # the baseline's history
+
+
+def test_current_rows_keep_the_configured_partitions(spark, data):
+    rows = current_pos(Tables(spark, data).pos_daily)
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
