@@ -188,3 +188,11 @@ def test_late_events_join_sessions(spark, tmp_path):
         got = app_events.sessions(spark, *(str(tmp_path / d) for d in ("landing", "out", "checkpoint"))).collect()
     at = lambda m: start + dt.timedelta(minutes=m)
     assert sorted(map(tuple, got)) == [(1, at(0), at(50), 3, 2, 0, 2.5), (1, at(81), at(81), 1, 0, 1, 0.0), (2, at(0), at(30), 2, 0, 0, 0.0), (2, at(61), at(61), 1, 0, 0, 0.0)]
+
+
+def test_rows_are_counted_after_their_shuffle_only(spark):
+    rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (2, float("nan"))], "k long, v double")
+    counts = row_counts(rows, rows.where("k = 1"))
+    assert sorted((r.k, r.n_original, r.n_copy) for r in counts.collect()) == [(1, 2, 2), (2, 1, 0)]
+    plan = row_counts(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("HashAggregate")
