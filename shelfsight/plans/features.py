@@ -58,7 +58,8 @@ def price_fill_frame(grid: DataFrame, window_rows: int = 14) -> DataFrame:
     # Item means via an aggregate (partial sums), not an item-wide window: an item
     # sold everywhere would otherwise be one window partition.
     means = df.groupBy("retailer_item_id").agg(F.round(F.avg("raw_price"), 2).alias("_mean"))
-    df = df.join(means, "retailer_item_id", "left")
+    # One number per item of the catalogue. A shuffled join would gather all days of an item, wherever it is sold, in one task.
+    df = df.join(F.broadcast(means), "retailer_item_id", "left")
     kind = (F.when(F.col("raw_price").isNotNull(), "own").when(F.col("_fwd").isNotNull(), "forward")
             .when(F.col("_bwd").isNotNull(), "backward").when(F.col("_mean").isNotNull(), "item_mean").otherwise("none"))
     df = df.withColumn("fill_kind", kind)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.stats import normal_ppf
 from shelfsight.plans import catalog, experiments, features, reports, similarity, text
+from shelfsight.plans.pos import day_grid_frame
 
 DAY = dt.date(2023, 1, 2)  # a Monday
 SERIES = "organization_unit_num long, retailer_item_id string"
@@ -41,6 +42,14 @@ def test_prices_are_filled_forward_then_backward_then_by_item(spark):
     assert got[2, "a", 0] == (4.0, "item_mean") and got[2, "b", 0] == (None, "none")
 
 
+def test_missing_days_and_item_prices_move_no_series_to_another_task(spark):
+    sold = spark.createDataFrame([(1, "a", DAY, 1.0, 2.0, 3)], f"{SERIES}, sales_dt date, pos_item_qty double, on_hand_inventory_qty double, pos_amt int")
+    grid = day_grid_frame(sold)
+    assert "Join" not in grid._jdf.queryExecution().executedPlan().toString()
+    plan = features.price_fill_frame(grid)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(retailer_item_id") == 1  # the sums of the item means only
+
+
 def test_regular_price_outlasts_a_discount(spark):
     prices = [10.0, 8.0, 8.0, None, 10.0, 12.0, 10.0, 12.0, 12.0, 12.0]
     rows = spark.createDataFrame([(1, "a", day(i), p) for i, p in enumerate(prices)], f"{SERIES}, sales_dt date, price double")
