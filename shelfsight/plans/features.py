@@ -4,9 +4,10 @@ price, the model-input table, time splits, regular price and seasonality."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,27 +146,45 @@ def regular_prices(prices: np.ndarray, threshold: float = 0.025, max_run: int =
     return out, runs
 
 
-def regular_price_frame(rows: DataFrame, threshold: float = 0.025, max_run: int = 49) -> DataFrame:
+SERIES_AT_ONCE = 500
+
+
+def regular_price_frame(rows: DataFrame, threshold: float = 0.025, max_run: int = 49, rows_at_once: int = 100_000) -> DataFrame:
     """reg_price, discount_pct and days_discounted for ``rows``: one price per series and day, without missing days.
 
-    A series' days are bounded by the calendar, so they fit one row; many series are worked on at a time.
+    Rows pass through in the order of their series. A worker holds some ``rows_at_once``, whole series,
+    however many its partition has.
     """
 
-    @F.pandas_udf("reg_price array<double>, days_discounted array<long>")
-    def rule(series: pd.Series) -> pd.DataFrame:
-        out = []
-        for at in range(0, len(series), 1000):
-            part = series.iloc[at : at + 1000]
-            prices = np.full((len(part), max(map(len, part))), np.nan)
-            for row, known in zip(prices, part, strict=True):
-                row[: len(known)] = known
-            out += [(r[: len(known)], d[: len(known)]) for r, d, known in zip(*regular_prices(prices, threshold, max_run), part, strict=True)]
-        return pd.DataFrame(out, columns=["reg_price", "days_discounted"])
-
-    days = rows.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("sales_dt", "price"))).alias("days"))
-    found = days.withColumn("found", rule(F.col("days.price")))
-    each = found.select(*SERIES, F.explode(F.arrays_zip("days", "found.reg_price", "found.days_discounted")).alias("d"))
-    each = each.select(*SERIES, "d.days.*", F.nullif("d.reg_price", F.lit(float("nan"))).alias("reg_price"), "d.days_discounted")
+    def solved(rows: pa.Table) -> pa.Table:
+        day = rows["_day"].to_numpy()
+        series = np.cumsum(day == 1) - 1
+        known = rows["price"].to_numpy()
+        regular, runs = np.empty(len(day)), np.empty(len(day), np.int64)
+        for at in range(0, series[-1] + 1, SERIES_AT_ONCE):
+            part = slice(*np.searchsorted(series, [at, at + SERIES_AT_ONCE]))
+            place = series[part] - at, day[part] - 1
+            prices = np.full((place[0][-1] + 1, day[part].max()), np.nan)
+            prices[place] = known[part]
+            regular[part], runs[part] = (x[place] for x in regular_prices(prices, threshold, max_run))
+        return rows.drop_columns("_day").append_column("reg_price", pa.array(regular)).append_column("days_discounted", pa.array(runs))
+
+    def rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.concat_tables([held, pa.Table.from_batches([batch])]) if held else pa.Table.from_batches([batch])
+            if len(held) >= rows_at_once:
+                last = int(np.flatnonzero(held["_day"].to_numpy() == 1)[-1])  # its days may go on in the next batch
+                if last:
+                    yield from solved(held[:last]).to_batches()
+                    held = held[last:]
+        if held:
+            yield from solved(held).to_batches()
+
+    prices = rows.select(*SERIES_DAY, "price")
+    numbered = prices.withColumn("_day", F.row_number().over(Window.partitionBy(*SERIES).orderBy("sales_dt", "price")))
+    each = numbered.mapInArrow(rule, prices.schema.add("reg_price", "double").add("days_discounted", "long"))
+    each = each.withColumn("reg_price", F.nullif("reg_price", F.lit(float("nan"))))
     off = F.when(F.col("price").isNotNull() & (F.col("reg_price") > 0), F.greatest(F.lit(0.0), 1 - F.col("price") / F.col("reg_price")) * 100)
     return each.select(*SERIES_DAY, "price", "reg_price", off.alias("discount_pct"), "days_discounted")
 

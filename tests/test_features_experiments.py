@@ -59,6 +59,20 @@ def test_regular_price_outlasts_a_discount(spark):
     assert got.discount_pct[1] == pytest.approx(20) and math.isnan(got.discount_pct[3])
 
 
+def test_regular_prices_do_not_depend_on_the_rows_held_at_once(spark):
+    rng = random.Random(4)
+    rows = [(s, "a", day(i), rng.choice([None, 8.0, 10.0, 12.0])) for s in range(30) for i in range(rng.randint(1, 40))]
+    df = spark.createDataFrame(rows, f"{SERIES}, sales_dt date, price double").coalesce(1)
+    whole = features.regular_price_frame(df)
+    cut = features.regular_price_frame(df, rows_at_once=5)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        assert len(rows) == cut.count() and sorted(map(str, whole.collect())) == sorted(map(str, cut.collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def price_day_by_day(prices: list[float], threshold: float, max_run: int) -> tuple[list[float], list[int]]:
     regular, days, dear, out = math.nan, 0, None, []
     for i, p in enumerate(prices):
