@@ -69,6 +69,13 @@ def files_by_day(table: VersionedTable) -> dict[str, set[str]]:
     return {str(day): {r.file for r in found if r.day == day} for day in {r.day for r in found}}
 
 
+def test_days_of_a_merge_are_written_by_several_tasks(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.upsert(spark.sql("select id, date_add(date'2023-01-01', cast(id as int)) day from range(30)"), ["id"], "day")
+    files = [f for found in files_by_day(table).values() for f in found]
+    assert len(files) == 30 and len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
 def test_a_merge_leaves_files_of_other_days_untouched(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     days = spark.sql("select id, date_add(date'2023-01-01', cast(id % 4 as int)) day, 'old' note from range(40)")
