@@ -106,3 +106,12 @@ def test_alerts_and_excess_stock_come_from_one_pass(spark):
 def test_current_rows_keep_the_configured_partitions(spark, data):
     rows = current_pos(Tables(spark, data).pos_daily)
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_of_chosen_series_keep_the_configured_partitions(spark, data):
+    t = Tables(spark, data)
+    everything = current_pos(t.pos_daily, weekdays=True)
+    chosen = everything.where("organization_unit_num % 2 = 0").select("organization_unit_num", "retailer_item_id")  # one row per day
+    rows = current_pos(t.pos_daily, weekdays=True, only=chosen)
+    assert rows.count() == chosen.count() > 0
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
