@@ -115,3 +115,9 @@ def test_rows_of_chosen_series_keep_the_configured_partitions(spark, data):
     rows = current_pos(t.pos_daily, weekdays=True, only=chosen)
     assert rows.count() == chosen.count() > 0
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_alert_rules_share_one_sort(spark, tiny_dir):
+    found = alerts.with_cover(alerts.alert_rules(current_pos(Tables(spark, tiny_dir).pos_daily, weekdays=True)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2  # by weekday for the baseline, by day for the rules
