@@ -72,10 +72,9 @@ def unit_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_fill_frame(grid).select(*SERIES_DAY, "raw_price", "filled_price", "fill_kind")
 
 
-def feature_frame(current: DataFrame, stores: DataFrame, pay_cycle: DataFrame, holidays: DataFrame,
-                  span: tuple[_dt.date, _dt.date] | None = None, all_lags: bool = False) -> DataFrame:
-    """Model input per grid day of eligible series (see ``forecast_feature_build``)."""
-    elig = eligibility_frame(current).where("eligible").select(*SERIES)
+def series_features(current: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
+    """Units with their lags, price and recent stock per grid day of the series eligible on ``as_of`` (the last sales day if not given)."""
+    elig = eligibility_frame(current, as_of=as_of).where("eligible").select(*SERIES)
     grid = day_grid_frame(current.join(elig, SERIES, "left_semi"))
     qty = F.when(F.col("pos_item_qty") > 0, F.col("pos_item_qty")).otherwise(F.lit(0.0))
     df = grid.withColumn("qty", qty).withColumn("log_qty", F.log1p("qty"))
@@ -84,12 +83,20 @@ def feature_frame(current: DataFrame, stores: DataFrame, pay_cycle: DataFrame, h
         df = df.withColumn(f"lag_{k}", F.lag("qty", k).over(w))
     unit = F.when((F.col("pos_amt") > 0) & (F.col("pos_item_qty") > 0), F.col("pos_amt").cast("double") / F.col("pos_item_qty"))
     df = df.withColumn("_p", unit).withColumn("price", F.coalesce(F.col("_p"), last_known(F.col("_p"), SERIES, 14, include_current=False)))
-    df = df.withColumn("recent_on_hand", F.coalesce(F.col("on_hand_inventory_qty"),
-                                                    last_known(F.col("on_hand_inventory_qty"), SERIES, 14, include_current=False)))
-    st = stores.dropDuplicates(["organization_unit_num"]).select("organization_unit_num", "country_code")
-    pay = pay_cycle_frame(stores, pay_cycle).select("organization_unit_num", "day_of_month", "pay_index")
+    return df.withColumn("recent_on_hand", F.coalesce(F.col("on_hand_inventory_qty"),
+                                                      last_known(F.col("on_hand_inventory_qty"), SERIES, 14, include_current=False)))
+
+
+def feature_frame(current: DataFrame, stores: DataFrame, pay_cycle: DataFrame, holidays: DataFrame,
+                  span: tuple[_dt.date, _dt.date] | None = None, all_lags: bool = False) -> DataFrame:
+    """Model input per grid day of eligible series (see ``forecast_feature_build``)."""
+    last = None
     if span is None:
         span = tuple(current.agg(F.min("sales_dt"), F.max("sales_dt")).first())
+        last = span[1]
+    df = series_features(current, last)
+    st = stores.dropDuplicates(["organization_unit_num"]).select("organization_unit_num", "country_code")
+    pay = pay_cycle_frame(stores, pay_cycle).select("organization_unit_num", "day_of_month", "pay_index")
     cal = calendar_frame(holidays, span[0], span[1]).select(
         "country_code", F.col("cal_date").alias("sales_dt"), "days_to_holiday", "day_of_week")
     df = df.join(st, "organization_unit_num", "left").withColumn("day_of_month", F.dayofmonth("sales_dt"))

@@ -38,6 +38,21 @@ def test_items_that_came_after_the_first_training_are_forecast(spark, tiny_dir,
         assert found == items.index(item) + 1
 
 
+def test_a_first_forecast_builds_its_training_rows_once(spark, tiny_dir, tmp_path, monkeypatch):
+    for name in ("store_master", "pay_cycle", "holiday_calendar"):
+        os.symlink(f"{tiny_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    first, units = dt.date(2023, 9, 1), [float(i % 9 + 1) for i in range(60)]
+    store = spark.read.parquet(f"{tiny_dir}/store_master.parquet").first().organization_unit_num
+    feed = spark.createDataFrame([(store, "77", first + dt.timedelta(i), u, dt.datetime(2023, 12, 1)) for i, u in enumerate(units)],
+                                 "organization_unit_num long, retailer_item_id string, sales_dt date, pos_item_qty double, load_ts timestamp_ntz")
+    feed.write.parquet(str(tmp_path / "pos_daily.parquet"))
+    built, build = [], forecast.model_rows
+    monkeypatch.setattr(forecast, "model_rows", lambda *a, **b: built.append(a) or build(*a, **b))
+    found = forecast.forecast_inference(spark, str(tmp_path)).collect()
+    assert sorted(r.sales_dt for r in found) == [first + dt.timedelta(60 + i) for i in range(14)]
+    assert len(built) == 1
+
+
 def test_compaction_keeps_the_high_water_mark(spark, tmp_path):
     table, mark = VersionedTable(spark, str(tmp_path / "t")), dt.datetime(2023, 5, 1)
     table.commit(spark.range(10), high_water_mark=mark)
